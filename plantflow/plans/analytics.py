@@ -127,3 +127,38 @@ def approx_measure_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
         .agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
         .select("uuid", "measure", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+# NaN is tested through its text form, which DuckDB builds reliably.
+
+def _minute_rollup_sql(table: str, measures: list[str]) -> str:
+    has_nan = " OR ".join(f"CAST({m} AS VARCHAR) IN ('nan', '-nan')" for m in measures)
+    avgs = ", ".join(f"avg({m}) FILTER (WHERE NOT has_nan) AS avg_{m}" for m in measures)
+    return f"""
+SELECT uuid, minute_start, count(*) AS readings, count(*) FILTER (WHERE has_nan) AS nan_readings, {avgs}
+FROM (SELECT *, "timestamp" - ((("timestamp" % 60000) + 60000) % 60000) AS minute_start,
+             ({has_nan}) AS has_nan
+      FROM {table}) AS t
+GROUP BY uuid, minute_start
+"""
+
+
+HX_MINUTE_ROLLUP_SQL = _minute_rollup_sql(HEAT_EXCHANGER.table, HEAT_EXCHANGER.measure_names)
+DISTILLATION_MINUTE_ROLLUP_SQL = _minute_rollup_sql(DISTILLATION.table, DISTILLATION.measure_names)
+
+UNIT_SESSIONS_SQL = """
+WITH r AS (SELECT 'hx' AS kind, uuid, "timestamp" FROM heat_exchanger_data
+           UNION ALL SELECT 'distillation', uuid, "timestamp" FROM distillation_column_data),
+p AS (SELECT *, lag("timestamp") OVER (PARTITION BY kind, uuid ORDER BY "timestamp") AS prev FROM r),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR "timestamp" - prev > 300000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY kind, uuid ORDER BY "timestamp" ROWS UNBOUNDED PRECEDING) AS sid
+      FROM p)
+SELECT kind, uuid, min("timestamp") AS session_start, max("timestamp") AS session_end, count(*) AS readings
+FROM s GROUP BY kind, uuid, sid
+"""
+
+BUSIEST_UNIT_SCAN_SQL = """
+SELECT * FROM heat_exchanger_data
+WHERE uuid = (SELECT uuid FROM heat_exchanger_data GROUP BY uuid ORDER BY count(*) DESC, uuid LIMIT 1)
+"""

@@ -168,3 +168,10 @@ def hx_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distillation_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every distillation_column_data row as the datum distillation-topic carries."""
     return encode_rows(Plant(spark, tables_dir).stored(DISTILLATION), DISTILLATION)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+MESSAGE_KEYS_SQL = """
+SELECT decode("key") AS "key", "value" FROM hx_messages
+"""

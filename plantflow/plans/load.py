@@ -273,3 +273,10 @@ def topic_publish(spark: SparkSession, tables_dir: str, target_topic: str = f"{T
     source = Plant(spark, tables_dir).text_messages().select("key", "value")
     target = TopicDump(new_workspace(spark, target_topic), target_topic)
     return publish_to_dump(spark, source, target).select("topic", "key", "value")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+# Creating a table that already exists leaves its rows as they are.
+HX_TABLE_AS_IS_SQL = "SELECT * FROM heat_exchanger_data"
+DISTILLATION_TABLE_AS_IS_SQL = "SELECT * FROM distillation_column_data"

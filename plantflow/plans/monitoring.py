@@ -232,3 +232,62 @@ def text_topic_commits(consumed: DataFrame, group_id: str, topic: str = TEXT_TOP
         "committed_offset",
         F.current_timestamp().alias("commit_time"),
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+ALL_MESSAGES_SQL = """
+SELECT * FROM hx_messages
+UNION ALL SELECT * FROM distillation_messages
+UNION ALL SELECT * FROM text_messages
+"""
+
+TOPIC_PARTITION_STATS_SQL = f"""
+SELECT topic, "partition", count(*) AS messages,
+       min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       count(*) FILTER (WHERE "key" IS NULL) AS null_keys,
+       count(*) FILTER (WHERE "value" IS NULL) AS null_values,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM ({ALL_MESSAGES_SQL}) AS m
+GROUP BY topic, "partition"
+"""
+
+LATEST_COMMITS_SQL = """
+SELECT group_id, topic, "partition", committed_offset FROM (
+  SELECT *, row_number() OVER (PARTITION BY group_id, topic, "partition"
+                               ORDER BY commit_time DESC, committed_offset DESC) AS rn
+  FROM (SELECT DISTINCT * FROM consumer_offsets) AS c) AS r
+WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH latest AS ({LATEST_COMMITS_SQL}),
+m AS (SELECT topic, "partition", "offset" FROM ({ALL_MESSAGES_SQL}) AS a),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM m GROUP BY topic, "partition")
+SELECT l.group_id, l.topic, l."partition", l.committed_offset, e.end_offset,
+       e.end_offset - l.committed_offset AS lag,
+       (SELECT count(*) FROM m WHERE m.topic = l.topic AND m."partition" = l."partition"
+          AND m."offset" >= l.committed_offset) AS unread
+FROM latest AS l LEFT JOIN ends AS e ON e.topic = l.topic AND e."partition" = l."partition"
+"""
+
+TOPIC_THROUGHPUT_SQL = f"""
+SELECT topic, date_trunc('minute', "timestamp") AS minute_start, count(*) AS messages,
+       coalesce(sum(octet_length("value")), 0) AS payload_bytes,
+       count(*) FILTER (WHERE "value" IS NULL) AS null_payloads
+FROM ({ALL_MESSAGES_SQL}) AS m
+GROUP BY topic, date_trunc('minute', "timestamp")
+"""
+
+HX_TOPIC_SCAN_SQL = """
+SELECT "key", "value", topic, "partition", "offset", "timestamp", timestampType FROM hx_messages
+"""
+
+HX_LOADER_REPLAY_SQL = f"""
+WITH latest AS (SELECT * FROM ({LATEST_COMMITS_SQL}) AS l
+                WHERE group_id = 'hx-loader' AND topic = 'hx-topic')
+SELECT m."key", m."value", m.topic, m."partition", m."offset", m."timestamp", m.timestampType
+FROM hx_messages AS m LEFT JOIN latest AS l ON l."partition" = m."partition"
+WHERE l.committed_offset IS NULL OR m."offset" >= l.committed_offset
+"""

@@ -133,3 +133,54 @@ def stored_conflicts(spark: SparkSession, tables_dir: str, kind: Kind) -> DataFr
 def hx_stored_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored heat-exchanger readings that arriving messages contradict."""
     return stored_conflicts(spark, tables_dir, HEAT_EXCHANGER)
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+# NaN is tested through its text form, which DuckDB builds reliably.
+
+TABLE_KEY_AUDIT_SQL = """
+WITH t AS (
+  SELECT 'heat_exchanger_data' AS table_name, uuid, "timestamp",
+         (uuid IS NULL OR "timestamp" IS NULL OR tc_in IS NULL OR tc_out IS NULL OR th_in IS NULL
+          OR th_out IS NULL OR flow_rate IS NULL OR pressure_drop IS NULL) AS has_null
+  FROM heat_exchanger_data
+  UNION ALL
+  SELECT 'distillation_column_data', uuid, "timestamp",
+         (uuid IS NULL OR "timestamp" IS NULL OR temperature IS NULL OR pressure IS NULL
+          OR reflux_ratio IS NULL OR bottom_flow_rate IS NULL OR top_flow_rate IS NULL)
+  FROM distillation_column_data),
+g AS (SELECT table_name, uuid, "timestamp", count(*) AS n, count(*) FILTER (WHERE has_null) AS nn
+      FROM t GROUP BY table_name, uuid, "timestamp")
+SELECT table_name, uuid, "timestamp", 'repeated_key' AS problem, n AS "rows" FROM g WHERE n > 1
+UNION ALL
+SELECT table_name, uuid, "timestamp", 'null_column' AS problem, nn AS "rows" FROM g WHERE nn > 0
+"""
+
+OUT_OF_RANGE_READINGS_SQL = """
+WITH u AS (
+  SELECT 'heat_exchanger_data' AS table_name, uuid, "timestamp", measure, value
+  FROM (UNPIVOT heat_exchanger_data ON tc_in, tc_out, th_in, th_out, flow_rate, pressure_drop
+        INTO NAME measure VALUE value) AS a
+  UNION ALL
+  SELECT 'distillation_column_data', uuid, "timestamp", measure, value
+  FROM (UNPIVOT distillation_column_data ON temperature, pressure, reflux_ratio, bottom_flow_rate, top_flow_rate
+        INTO NAME measure VALUE value) AS b),
+r AS (SELECT *, CASE measure WHEN 'flow_rate' THEN 10 WHEN 'pressure_drop' THEN 5 WHEN 'temperature' THEN 200
+                             WHEN 'pressure' THEN 10 WHEN 'reflux_ratio' THEN 1 ELSE 100 END AS high
+      FROM u)
+SELECT table_name, uuid, "timestamp", measure, value FROM r
+WHERE CAST(value AS VARCHAR) IN ('nan', '-nan') OR isinf(value) OR value < 0 OR value >= high
+"""
+
+MEASURE_ZSCORES_SQL = """
+WITH u AS (
+  SELECT uuid, "timestamp", measure, value
+  FROM (UNPIVOT heat_exchanger_data ON tc_in, tc_out, th_in, th_out, flow_rate, pressure_drop
+        INTO NAME measure VALUE value) AS a
+  WHERE NOT CAST(value AS VARCHAR) IN ('nan', '-nan') AND NOT isinf(value)),
+s AS (SELECT uuid, measure, count(*) AS n, avg(value) AS mean, stddev_pop(value) AS sd
+      FROM u GROUP BY uuid, measure)
+SELECT u.uuid, u."timestamp", u.measure, u.value, (u.value - s.mean) / s.sd AS z
+FROM u JOIN s ON s.uuid = u.uuid AND s.measure = u.measure
+WHERE s.n >= 2 AND s.sd > 0 AND abs((u.value - s.mean) / s.sd) > 4
+"""
