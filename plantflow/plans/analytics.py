@@ -94,19 +94,32 @@ def _valid_by_topic(plant: Plant) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def approx_units_per_hour(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct units reporting per topic and hour of reading time (HyperLogLog++)."""
+def distinct_key(uuid: str = "uuid", timestamp: str = "timestamp"):
+    """One text value per (uuid, timestamp), unambiguous for any id: its byte length leads."""
+    return F.concat_ws(":", F.octet_length(uuid).cast("string"), F.col(uuid), F.col(timestamp).cast("string"))
+
+
+def approx_units_per_hour(spark: SparkSession, tables_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct units reporting per topic and hour of reading time.
+
+    Uses mergeable HLL sketches (``hll_sketch_agg``): each task sketches its
+    rows, and only sketches cross the shuffle. ``lg_k=14`` gives a relative
+    standard error near 0.8%, and small groups are counted exactly.
+    """
     valid = _valid_by_topic(Plant(spark, tables_dir))
     return valid.groupBy("topic", floor_to(F.col("timestamp"), HOUR_MS).alias("hour_start")).agg(
-        F.approx_count_distinct("uuid", rsd).alias("units")
+        F.hll_sketch_estimate(F.hll_sketch_agg("uuid", lg_k)).alias("units")
     )
 
 
-def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.004) -> DataFrame:
-    """Estimated distinct (uuid, timestamp) keys per topic, and the exact count of valid readings."""
+def approx_distinct_keys(spark: SparkSession, tables_dir: str, lg_k: int = 16) -> DataFrame:
+    """Estimated distinct (uuid, timestamp) keys per topic, and the exact count of valid readings.
+
+    ``lg_k=16`` gives a relative standard error near 0.4%.
+    """
     valid = _valid_by_topic(Plant(spark, tables_dir))
     return valid.groupBy("topic").agg(
-        F.approx_count_distinct(F.struct("uuid", "timestamp"), rsd).alias("keys"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(distinct_key(), lg_k)).alias("keys"),
         F.count(F.lit(1)).alias("messages"),
     )
 

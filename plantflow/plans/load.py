@@ -28,7 +28,7 @@ from plantflow.operators import keyed, readings
 from plantflow.operators.readings import OUTCOMES, STORED
 from plantflow.plans.ingest import encode_rows
 from plantflow.plans.plant import Plant
-from plantflow.session import ensure_checkpoint_dir, new_workspace
+from plantflow.session import ensure_checkpoint_dir, materialize, new_workspace
 from plantflow.sources.tables import ReadingTable, open_copy
 from plantflow.sources.topics import TopicDump, publish_to_dump
 
@@ -61,7 +61,9 @@ class LoadResult:
 def message_outcomes(spark: SparkSession, messages: DataFrame, table: ReadingTable) -> tuple[DataFrame, DataFrame]:
     """(per-message outcomes, chosen readings with ``stored_before``) for a batch.
 
-    Both are checkpointed, so they stay fixed when the table changes later.
+    Both are written as tables in the shared folder before returning, so
+    they stay fixed when the table changes later. The decoded batch is
+    cached for the three passes over it; lost blocks are recomputed.
     """
     ensure_checkpoint_dir(spark)
     kind = table.kind
@@ -69,14 +71,14 @@ def message_outcomes(spark: SparkSession, messages: DataFrame, table: ReadingTab
     valid = classified.where(F.col("reject").isNull()).select(
         "uuid", "timestamp", *readings.widen(kind), *keyed.ARRIVAL
     )
+    days = keyed.batch_days(valid)
     chosen = keyed.earliest_arrival(valid, kind.measure_names)
-    days = keyed.batch_days(chosen)
     stored_keys = table.read_days(spark, days).select(*keyed.KEY).distinct().withColumn("_stored", F.lit(True))
-    flagged = (
+    flagged = materialize(
         chosen.join(stored_keys, keyed.KEY, "left")
         .withColumn("stored_before", F.coalesce(F.col("_stored"), F.lit(False)))
-        .drop("_stored")
-        .checkpoint()
+        .drop("_stored"),
+        f"{kind.name}-chosen",
     )
     picked = flagged.select(
         *keyed.KEY, F.col("partition").alias("_p"), F.col("offset").alias("_o"), "stored_before"
@@ -93,7 +95,7 @@ def message_outcomes(spark: SparkSession, messages: DataFrame, table: ReadingTab
     rejects = classified.where(F.col("reject").isNotNull()).select(
         "partition", "offset", F.col("reject").alias("outcome")
     )
-    outcomes = rejects.unionByName(valid_outcome).checkpoint()
+    outcomes = materialize(rejects.unionByName(valid_outcome), f"{kind.name}-outcomes")
     classified.unpersist()
     return outcomes, flagged
 
@@ -132,11 +134,12 @@ def upsert_messages(spark: SparkSession, messages: DataFrame, table: ReadingTabl
     valid = classified.where(F.col("reject").isNull()).select(
         "uuid", "timestamp", *readings.widen(kind), *keyed.ARRIVAL
     )
-    latest = keyed.latest_arrival(valid, kind.measure_names).select(*kind.stored_columns)
-    latest = latest.checkpoint()
+    latest = materialize(
+        keyed.latest_arrival(valid, kind.measure_names).select(*kind.stored_columns), f"{kind.name}-latest"
+    )
     days = keyed.batch_days(latest)
     current = table.read_days(spark, days)
-    merged = keyed.exclude_stored(current, latest).unionByName(latest).checkpoint()
+    merged = materialize(keyed.exclude_stored(current, latest).unionByName(latest), f"{kind.name}-merged")
     table.overwrite_days(merged)
     rejected = classified.where(F.col("reject").isNotNull()).select(
         "partition", "offset", F.col("reject").alias("reason")

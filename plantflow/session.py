@@ -34,6 +34,7 @@ def local_session(app_name: str = "plantflow", cores: int | str = "*", shuffle_p
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
     )
@@ -67,3 +68,15 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh folder under the checkpoint folder for one run of a job."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{label}-{_uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` as a Parquet table in a fresh shared folder and read it back.
+
+    This cuts lineage like ``checkpoint()`` but computes the input once and
+    keeps it columnar; the table outlives any executor.
+    """
+    spark = df.sparkSession
+    path = new_workspace(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -167,12 +167,10 @@ def publish_to_dump(
     task), and offsets continue each partition's log without a shuffle: every
     task numbers its own rows per partition, and a tiny table of per-task
     counts (tasks x partitions rows) turns those into log offsets. The rows
-    are checkpointed first, so both passes see the same rows even if an
-    executor is lost. One writer per topic is assumed, as with any log.
+    are written to the shared folder first, so both passes see the same rows
+    even if an executor is lost. One writer per topic is assumed, as with any log.
     """
-    from plantflow.session import ensure_checkpoint_dir
-
-    ensure_checkpoint_dir(spark)
+    from plantflow.session import materialize
     keyed = F.xxhash64(F.col("key"))
     staged = messages.select(
         "key",
@@ -181,7 +179,8 @@ def publish_to_dump(
         .otherwise(F.pmod(F.spark_partition_id(), F.lit(partitions)))
         .cast("int")
         .alias("partition"),
-    ).checkpoint()
+    )
+    staged = materialize(staged, f"{target.topic}-staged")
     numbered_schema = T.StructType(
         staged.schema.fields
         + [T.StructField("_split", T.IntegerType()), T.StructField("_index", T.LongType())]
@@ -206,7 +205,7 @@ def publish_to_dump(
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    out = out.checkpoint()
+    out = materialize(out, f"{target.topic}-batch")
     out.write.mode("append").parquet(target.folder)
     return out
 
