@@ -60,7 +60,9 @@ def decode(messages: DataFrame, kind: Kind, on_unreadable: str = "null") -> Data
             F.lit(" offset "),
             F.coalesce(F.col("offset").cast("string"), F.lit("?")),
         )
-        uuid = F.when(code == avro.UNREADABLE, F.raise_error(message)).otherwise(uuid)
+        # A filter, not a projected column, so that no column pruning can skip it.
+        check = F.when(code == avro.UNREADABLE, F.raise_error(message)).cast("boolean")
+        read = read.where(F.coalesce(check, F.lit(True)))
     return read.select(
         "key",
         "topic",
