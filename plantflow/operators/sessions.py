@@ -53,7 +53,10 @@ def sessions(
     prev = F.coalesce(F.col("_prev"), F.col("_prev_bucket_last"))
     data = data.withColumn("_starts", prev.isNull() | (F.col("_t") - prev > gap))
 
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame takes in every reading with the same time, so readings
+    # that tie with a session's first one join that session whatever order
+    # the sort gave them.
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     data = data.withColumn("_start_here", F.max(F.when(F.col("_starts"), F.col("_t"))).over(running))
     starts = data.groupBy(*b).agg(F.max(F.when(F.col("_starts"), F.col("_t"))).alias("_bucket_start"))
     carried = across.rowsBetween(Window.unboundedPreceding, -1)

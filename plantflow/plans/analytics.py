@@ -108,7 +108,8 @@ def approx_units_per_hour(spark: SparkSession, tables_dir: str, lg_k: int = 14)
     """
     valid = _valid_by_topic(Plant(spark, tables_dir))
     return valid.groupBy("topic", floor_to(F.col("timestamp"), HOUR_MS).alias("hour_start")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("uuid", lg_k)).alias("units")
+        # The sketch skips empty strings, so every id is sketched behind a prefix.
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("u:"), F.col("uuid")), lg_k)).alias("units")
     )
 
 

@@ -29,8 +29,8 @@ def test_distinct_keys_within_two_percent(spark, medium_dir):
     for kind in TOPIC:
         v = valid(medium_dir, kind)
         n = len(set(zip(v.uuid_bytes, v.timestamp)))
-        assert abs(got.loc[TOPIC[kind]].keys - n) <= 0.02 * n
-        assert got.loc[TOPIC[kind]].messages == len(v)
+        assert abs(got.loc[TOPIC[kind]]["keys"] - n) <= 0.02 * n
+        assert got.loc[TOPIC[kind]]["messages"] == len(v)
 
 
 def test_quantiles_within_one_percent_of_rank(spark, small_dir):

@@ -149,9 +149,35 @@ def test_minute_rollup_stream_drops_late_minutes(spark, scratch):
     assert first.readings.tolist() == [1] and first.avg_tc_in.tolist() == [1.0]
 
 
-def test_console_sink_prints_untruncated(spark, scratch, capfd):
-    dump = _topic(spark, f"{scratch}/topic", 1)
-    stream = ingestion.reading_stream(dump.read_stream(spark), HEAT_EXCHANGER, on_unreadable="null")
-    runner.run_together([runner.start_console(stream, checkpoint=f"{scratch}/ckpt")])
-    out = capfd.readouterr().out
-    assert "00000000-0000-4000-8000-000000000001" in out and "Batch: 0" in out
+CONSOLE_SCRIPT = """
+import sys, tempfile
+sys.path.insert(0, sys.argv[1])
+from plantflow.kinds import ENVELOPE_SCHEMA, HEAT_EXCHANGER
+from plantflow.session import local_session
+from plantflow.sources.topics import TopicDump
+from plantflow.streaming import ingestion, runner
+import datetime as dt
+sys.path.insert(0, sys.argv[1] + "/tests")
+from brute import write_record
+spark = local_session(cores=2)
+folder = tempfile.mkdtemp()
+uuid = "00000000-0000-4000-8000-" + "f" * 12 + "-and-a-long-tail-past-twenty-characters"
+row = (b"key", write_record(uuid, 1, [1.0] * 6), "hx-topic", 0, 0, dt.datetime(2026, 3, 1), 0)
+spark.createDataFrame([row], ENVELOPE_SCHEMA).write.parquet(folder + "/topic")
+stream = ingestion.reading_stream(TopicDump(folder + "/topic", "hx-topic").read_stream(spark), HEAT_EXCHANGER)
+runner.run_together([runner.start_console(stream, checkpoint=folder + "/ckpt")])
+"""
+
+
+def test_console_sink_prints_untruncated(tmp_path):
+    # The console sink prints from the JVM, so the check runs in its own process.
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    script = tmp_path / "console.py"
+    script.write_text(CONSOLE_SCRIPT)
+    root = str(Path(__file__).resolve().parents[1])
+    out = subprocess.run([sys.executable, str(script), root], capture_output=True, text=True, timeout=300)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "and-a-long-tail-past-twenty-characters" in out.stdout and "Batch: 0" in out.stdout
