@@ -59,7 +59,14 @@ def topic_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How far each consumer group trails the end of each partition it committed on."""
+    """How far each consumer group trails the end of each partition it committed on.
+
+    Messages are read once: each is matched with the saved positions of its
+    partition (a broadcast table, one row per group and partition, after a
+    size check) and aggregated per group and partition, partially before
+    the shuffle. Both the end offsets and the unread counts come from that
+    one small aggregate.
+    """
     plant = Plant(spark, tables_dir)
     latest = (
         plant.commits()
@@ -68,17 +75,16 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("group_id", "topic", "partition", F.col("latest.committed_offset").alias("committed_offset"))
     )
     msgs = plant.all_messages().select("topic", "partition", "offset")
-    ends = msgs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
-    # Unread messages: those at or after the saved position. The positions
-    # table has one row per group and partition, so after a size check it is
-    # broadcast and the messages of a hot partition are not shuffled.
-    positions = lookup(latest.select("group_id", "topic", "partition", "committed_offset"))
-    unread = (
-        msgs.join(positions, ["topic", "partition"])
-        .where(F.col("offset") >= F.col("committed_offset"))
-        .groupBy("group_id", "topic", "partition")
-        .agg(F.count(F.lit(1)).alias("unread"))
+    per_group = (
+        msgs.join(lookup(latest), ["topic", "partition"], "left")
+        .groupBy("topic", "partition", "group_id")
+        .agg(
+            F.max("offset").alias("_last"),
+            F.count_if(F.col("offset") >= F.col("committed_offset")).alias("unread"),
+        )
     )
+    ends = per_group.groupBy("topic", "partition").agg((F.max("_last") + 1).alias("end_offset"))
+    unread = per_group.where(F.col("group_id").isNotNull()).select("group_id", "topic", "partition", "unread")
     return (
         latest.join(ends, ["topic", "partition"], "left")
         .join(unread, ["group_id", "topic", "partition"], "left")
