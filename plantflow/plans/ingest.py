@@ -175,3 +175,67 @@ def distillation_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 MESSAGE_KEYS_SQL = """
 SELECT decode("key") AS "key", "value" FROM hx_messages
 """
+
+
+def _float_sql(first_byte: str) -> str:
+    """A little-endian IEEE float from four list bytes, exactly, as DOUBLE."""
+    b = first_byte
+    bits = f"(b[{b}]::BIGINT + b[{b} + 1] * 256 + b[{b} + 2] * 65536 + b[{b} + 3]::BIGINT * 16777216)"
+    sign = f"(CASE WHEN {bits} >= 2147483648 THEN -1.0::DOUBLE ELSE 1.0::DOUBLE END)"
+    exp = f"(({bits} // 8388608) % 256)"
+    mant = f"({bits} % 8388608)"
+    return (
+        f"CASE WHEN {exp} = 255 AND {mant} = 0 THEN {sign} * 'inf'::DOUBLE "
+        f"WHEN {exp} = 255 THEN 'nan'::DOUBLE "
+        f"WHEN {exp} = 0 THEN {sign} * {mant}::DOUBLE * pow(2.0, -149) "
+        f"ELSE {sign} * (8388608 + {mant})::DOUBLE * pow(2.0, {exp} - 150) END"
+    )
+
+
+def _zigzag_sql(u: str) -> str:
+    return f"(CASE WHEN {u} % 2 = 0 THEN {u} // 2 ELSE -({u} // 2) - 1 END)"
+
+
+def decoded_messages_sql(table: str, measures: list[str]) -> str:
+    """DuckDB SQL reading every payload of a topic dump as a record with ``measures``.
+
+    Columns: topic, partition, offset, broker_time, key (text), payload_bytes,
+    status, trailing_bytes, uuid, ts, float_hex (the floats' bytes) and the
+    measures as exact doubles; reading columns are null unless the record reads.
+    """
+    n = len(measures)
+    floats = ",\n       ".join(
+        f"CASE WHEN readable THEN {_float_sql(f'e2 + {1 + 4 * i}')} END AS {m}" for i, m in enumerate(measures)
+    )
+    two64 = "18446744073709551616"
+    return f"""
+SELECT topic, "partition", "offset", "timestamp" AS broker_time, decode("key") AS "key", payload_bytes,
+       CASE WHEN h IS NULL THEN 'null' WHEN NOT readable THEN 'unreadable'
+            WHEN payload_bytes > e2 + {4 * n} THEN 'trailing' ELSE 'ok' END AS status,
+       CASE WHEN readable THEN payload_bytes - (e2 + {4 * n}) END AS trailing_bytes,
+       CASE WHEN readable THEN decode(unhex(substr(h, 2 * e1 + 1, 2 * id_len))) END AS uuid,
+       CASE WHEN readable THEN ts END AS ts,
+       CASE WHEN readable THEN substr(h, 2 * e2 + 1, {8 * n}) END AS float_hex,
+       {floats}
+FROM (
+  SELECT *, coalesce(ok1 AND e2 IS NOT NULL AND e2 + {4 * n} <= payload_bytes, false) AS readable,
+         CASE WHEN e2 IS NOT NULL THEN {_zigzag_sql(f"(list_sum(list_transform(range(s2, e2 + 1), lambda j: (b[j] & 127)::HUGEINT << (7 * (j - s2)))) % {two64})")}::BIGINT END AS ts
+  FROM (
+    SELECT *, CASE WHEN ok1 THEN list_filter(range(s2, least(s2 + 10, payload_bytes + 1)), lambda k: b[k] < 128)[1] END AS e2
+    FROM (
+      SELECT *, coalesce(e1 IS NOT NULL AND id_len >= 0 AND id_len <= payload_bytes - e1, false) AS ok1,
+             CASE WHEN id_len >= 0 AND id_len <= payload_bytes - e1 THEN e1 + id_len + 1 END AS s2
+      FROM (
+        SELECT *, {_zigzag_sql(f"(list_sum(list_transform(range(1, e1 + 1), lambda j: (b[j] & 127)::HUGEINT << (7 * (j - 1)))) % {two64})")}::BIGINT AS id_len
+        FROM (
+          SELECT *, list_filter(range(1, least(11, payload_bytes + 1)), lambda k: b[k] < 128)[1] AS e1
+          FROM (
+            SELECT *, list_transform(range(payload_bytes), lambda i: ('0x' || substr(h, 2 * i + 1, 2))::INTEGER) AS b
+            FROM (SELECT *, hex("value") AS h, octet_length("value") AS payload_bytes FROM {table}) AS s0
+          ) AS s1
+        ) AS s2
+      ) AS s3
+    ) AS s4
+  ) AS s5
+) AS s6
+"""

@@ -102,7 +102,8 @@ def decoded(folder: str, kind: str, as_kind: str | None = None) -> pd.DataFrame:
         for i, n in enumerate(names):
             row[n] = None if floats is None else floats[i]
         rows.append(row)
-    return pd.DataFrame(rows)
+    # Python objects, so that null readings stay None and long times stay exact.
+    return pd.DataFrame(rows, dtype=object)
 
 
 def valid(folder: str, kind: str) -> pd.DataFrame:

@@ -22,7 +22,10 @@ def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
     con.execute("SET TimeZone = 'UTC'")
     for t in PLANT_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    # Python objects, so that NULL stays None, NaN stays NaN and longs stay exact.
+    return pd.DataFrame(cur.fetchall(), columns=columns, dtype=object)
 
 
 def _norm(v):
@@ -87,4 +90,4 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, columns: list
 
 def spark_rows(df) -> pd.DataFrame:
     rows = df.collect()
-    return pd.DataFrame([r.asDict() for r in rows], columns=df.columns)
+    return pd.DataFrame([tuple(r) for r in rows], columns=df.columns, dtype=object)
