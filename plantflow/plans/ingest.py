@@ -239,3 +239,69 @@ FROM (
   ) AS s5
 ) AS s6
 """
+
+
+def valid_readings_sql(kind: Kind) -> str:
+    """DuckDB SQL: the readable records of a kind's topic dump (no field can be null once read)."""
+    return (
+        f"SELECT * FROM ({decoded_messages_sql(kind.messages_table, kind.measure_names)}) AS d "
+        "WHERE status IN ('ok', 'trailing')"
+    )
+
+
+def _first_per_key_sql(kind: Kind, order: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY uuid, ts ORDER BY {order}) AS rn
+  FROM ({valid_readings_sql(kind)}) AS v) AS r
+WHERE rn = 1
+"""
+
+
+def unique_readings_sql(kind: Kind) -> str:
+    ms = ", ".join(kind.measure_names)
+    first = _first_per_key_sql(kind, 'broker_time, "partition", "offset"')
+    return f'SELECT uuid, ts AS "timestamp", {ms}, "partition", "offset" FROM ({first}) AS f'
+
+
+def new_readings_sql(kind: Kind) -> str:
+    return f"""
+SELECT u.* FROM ({unique_readings_sql(kind)}) AS u
+WHERE NOT EXISTS (SELECT 1 FROM {kind.table} AS s WHERE s.uuid = u.uuid AND s."timestamp" = u."timestamp")
+"""
+
+
+def payload_check_sql(kind: Kind) -> str:
+    return (
+        'SELECT "partition", "offset", status, payload_bytes, trailing_bytes '
+        f"FROM ({decoded_messages_sql(kind.messages_table, kind.measure_names)}) AS d"
+    )
+
+
+def conform_sql(kind: Kind) -> str:
+    ms = ", ".join(kind.measure_names)
+    return f'SELECT "partition", "offset", uuid, ts AS "timestamp", {ms} FROM ({valid_readings_sql(kind)}) AS v'
+
+
+def misrouted_payloads_sql() -> str:
+    parts = []
+    for kind in KINDS:
+        other = next(k for k in KINDS if k is not kind)
+        decoded = decoded_messages_sql(kind.messages_table, other.measure_names)
+        parts.append(f"""SELECT topic, "partition", "offset", uuid, ts AS "timestamp" FROM ({decoded}) AS d WHERE status = 'ok'""")
+    return "\nUNION ALL\n".join(parts)
+
+
+HX_PAYLOAD_CHECK_SQL = payload_check_sql(HEAT_EXCHANGER)
+DISTILLATION_PAYLOAD_CHECK_SQL = payload_check_sql(DISTILLATION)
+HX_CONFORM_SQL = conform_sql(HEAT_EXCHANGER)
+DISTILLATION_CONFORM_SQL = conform_sql(DISTILLATION)
+# No field of a readable record can be null, so the readings that pass the
+# NOT NULL rules are exactly the readable ones.
+HX_REQUIRED_FIELDS_SQL = HX_CONFORM_SQL
+DISTILLATION_REQUIRED_FIELDS_SQL = DISTILLATION_CONFORM_SQL
+HX_UNIQUE_READINGS_SQL = unique_readings_sql(HEAT_EXCHANGER)
+DISTILLATION_UNIQUE_READINGS_SQL = unique_readings_sql(DISTILLATION)
+HX_NEW_READINGS_SQL = new_readings_sql(HEAT_EXCHANGER)
+DISTILLATION_NEW_READINGS_SQL = new_readings_sql(DISTILLATION)
+MISROUTED_PAYLOADS_SQL = misrouted_payloads_sql()

@@ -283,3 +283,60 @@ def topic_publish(spark: SparkSession, tables_dir: str, target_topic: str = f"{T
 # Creating a table that already exists leaves its rows as they are.
 HX_TABLE_AS_IS_SQL = "SELECT * FROM heat_exchanger_data"
 DISTILLATION_TABLE_AS_IS_SQL = "SELECT * FROM distillation_column_data"
+
+
+def table_load_sql(kind: Kind) -> str:
+    """The stored rows plus the new unique readings of the kind's topic."""
+    from plantflow.plans.ingest import new_readings_sql
+
+    cols = ", ".join(["uuid", '"timestamp"', *kind.measure_names])
+    return f"SELECT {cols} FROM {kind.table}\nUNION ALL\nSELECT {cols} FROM ({new_readings_sql(kind)}) AS n"
+
+
+def load_audit_sql(kind: Kind) -> str:
+    from plantflow.plans.ingest import decoded_messages_sql
+
+    decoded = decoded_messages_sql(kind.messages_table, kind.measure_names)
+    names = ", ".join(f"('{o}')" for o in OUTCOMES)
+    return f"""
+WITH d AS ({decoded}),
+f AS (SELECT *, row_number() OVER (PARTITION BY uuid, ts ORDER BY broker_time, "partition", "offset") AS rn
+      FROM d WHERE status IN ('ok', 'trailing')),
+o AS (
+  SELECT CASE status WHEN 'null' THEN 'null_payload' ELSE 'unreadable' END AS outcome
+  FROM d WHERE status IN ('null', 'unreadable')
+  UNION ALL
+  SELECT CASE WHEN rn > 1 THEN 'repeat'
+              WHEN EXISTS (SELECT 1 FROM {kind.table} AS s WHERE s.uuid = f.uuid AND s."timestamp" = f.ts)
+              THEN 'already_stored'
+              ELSE 'stored' END
+  FROM f),
+names AS (SELECT * FROM (VALUES {names}) AS t(outcome))
+SELECT n.outcome, count(o.outcome) AS messages FROM names AS n LEFT JOIN o ON o.outcome = n.outcome
+GROUP BY n.outcome
+"""
+
+
+def table_upsert_sql(kind: Kind) -> str:
+    from plantflow.plans.ingest import valid_readings_sql
+
+    ms = ", ".join(kind.measure_names)
+    return f"""
+WITH l AS (
+  SELECT uuid, ts AS "timestamp", {ms} FROM (
+    SELECT *, row_number() OVER (PARTITION BY uuid, ts ORDER BY broker_time DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM ({valid_readings_sql(kind)}) AS v) AS r
+  WHERE rn = 1)
+SELECT s.uuid, s."timestamp", {", ".join(f"s.{m}" for m in kind.measure_names)} FROM {kind.table} AS s
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.uuid = s.uuid AND l."timestamp" = s."timestamp")
+UNION ALL
+SELECT * FROM l
+"""
+
+
+HX_TABLE_LOAD_SQL = table_load_sql(HEAT_EXCHANGER)
+DISTILLATION_TABLE_LOAD_SQL = table_load_sql(DISTILLATION)
+HX_LOAD_AUDIT_SQL = load_audit_sql(HEAT_EXCHANGER)
+DISTILLATION_LOAD_AUDIT_SQL = load_audit_sql(DISTILLATION)
+HX_TABLE_UPSERT_SQL = table_upsert_sql(HEAT_EXCHANGER)
+DISTILLATION_TABLE_UPSERT_SQL = table_upsert_sql(DISTILLATION)

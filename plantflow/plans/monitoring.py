@@ -297,3 +297,56 @@ SELECT m."key", m."value", m.topic, m."partition", m."offset", m."timestamp", m.
 FROM hx_messages AS m LEFT JOIN latest AS l ON l."partition" = m."partition"
 WHERE l.committed_offset IS NULL OR m."offset" >= l.committed_offset
 """
+
+
+def _valid_all_topics_sql() -> str:
+    from plantflow.plans.ingest import valid_readings_sql
+
+    cols = 'topic, "partition", "offset", broker_time, uuid, ts, float_hex'
+    return "\nUNION ALL\n".join(f"SELECT {cols} FROM ({valid_readings_sql(k)}) AS v" for k in KINDS)
+
+
+ARRIVAL_LAG_SQL = f"""
+SELECT topic, uuid, count(*) AS messages,
+       count(*) FILTER (WHERE lag > {LATE_AFTER_MS}) AS late_messages,
+       count(*) FILTER (WHERE lag < 0) AS early_messages,
+       min(lag) AS min_lag_ms, max(lag) AS max_lag_ms
+FROM (SELECT topic, uuid, (epoch_us(broker_time) // 1000) - ts AS lag FROM ({_valid_all_topics_sql()}) AS a) AS l
+GROUP BY topic, uuid
+"""
+
+# Versions compare the floats' 4-byte encodings.
+RESEND_REPORT_SQL = f"""
+SELECT topic, uuid, ts AS "timestamp", count(*) AS copies, count(DISTINCT float_hex) AS versions,
+       min(broker_time) AS first_arrival, max(broker_time) AS last_arrival
+FROM ({_valid_all_topics_sql()}) AS a
+GROUP BY topic, uuid, ts
+HAVING count(*) >= 2
+"""
+
+TOP_UNITS_SQL = f"""
+SELECT topic, "rank"::INTEGER AS "rank", uuid, messages FROM (
+  SELECT topic, uuid, count(*) AS messages,
+         row_number() OVER (PARTITION BY topic ORDER BY count(*) DESC, uuid) AS "rank"
+  FROM ({_valid_all_topics_sql()}) AS a
+  GROUP BY topic, uuid) AS r
+WHERE "rank" <= 10
+"""
+
+
+def _unit_roster_sql() -> str:
+    from plantflow.plans.ingest import valid_readings_sql
+
+    parts = []
+    for k in KINDS:
+        parts.append(f"SELECT '{k.name}' AS kind, uuid, \"timestamp\" AS t, 1 AS s, 0 AS m FROM {k.table}")
+        parts.append(f"SELECT '{k.name}', uuid, ts, 0, 1 FROM ({valid_readings_sql(k)}) AS v")
+    union = "\nUNION ALL\n".join(parts)
+    return f"""
+SELECT kind, uuid, sum(s) AS stored_rows, sum(m) AS message_rows, min(t) AS first_time, max(t) AS last_time
+FROM ({union}) AS a
+GROUP BY kind, uuid
+"""
+
+
+UNIT_ROSTER_SQL = _unit_roster_sql()

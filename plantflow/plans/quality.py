@@ -184,3 +184,36 @@ SELECT u.uuid, u."timestamp", u.measure, u.value, (u.value - s.mean) / s.sd AS z
 FROM u JOIN s ON s.uuid = u.uuid AND s.measure = u.measure
 WHERE s.n >= 2 AND s.sd > 0 AND abs((u.value - s.mean) / s.sd) > 4
 """
+
+
+def _nonconforming_unit_ids_sql() -> str:
+    from plantflow.functions.payloads import CANONICAL_UUID_PATTERN
+    from plantflow.plans.ingest import valid_readings_sql
+
+    parts = []
+    for k in KINDS:
+        parts.append(f"SELECT '{k.messages_table}' AS source, uuid FROM ({valid_readings_sql(k)}) AS v")
+        parts.append(f"SELECT '{k.table}', uuid FROM {k.table}")
+    union = "\nUNION ALL\n".join(parts)
+    return f"""
+SELECT source, uuid, count(*) AS "rows" FROM ({union}) AS a
+WHERE NOT coalesce(regexp_full_match(uuid, '{CANONICAL_UUID_PATTERN.strip("^$")}'), false)
+GROUP BY source, uuid
+"""
+
+
+def _stored_conflicts_sql(kind: Kind) -> str:
+    from plantflow.plans.ingest import valid_readings_sql
+
+    same = " AND ".join(f"v.{m} IS NOT DISTINCT FROM s.{m}" for m in kind.measure_names)
+    return f"""
+SELECT v.uuid, v.ts AS "timestamp", count(*) AS messages, count(*) FILTER (WHERE NOT ({same})) AS differing
+FROM ({valid_readings_sql(kind)}) AS v
+JOIN {kind.table} AS s ON s.uuid = v.uuid AND s."timestamp" = v.ts
+GROUP BY v.uuid, v.ts
+HAVING count(*) FILTER (WHERE NOT ({same})) > 0
+"""
+
+
+NONCONFORMING_UNIT_IDS_SQL = _nonconforming_unit_ids_sql()
+HX_STORED_CONFLICTS_SQL = _stored_conflicts_sql(HEAT_EXCHANGER)

@@ -96,3 +96,20 @@ def hx_minute_rollup_stream(spark: SparkSession, tables_dir: str, lateness: str
     workspace = new_workspace(spark, "hx-rollup-stream")
     run_together([start_file_sink(rollup, f"{workspace}/out", f"{workspace}/checkpoint")])
     return spark.read.schema(rollup.schema).parquet(f"{workspace}/out")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ------
+
+def _latest_state_sql(kind: Kind) -> str:
+    from plantflow.plans.ingest import valid_readings_sql
+
+    floats = ", ".join(f"{m}::FLOAT AS {m}" for m in kind.measure_names)
+    return f"""
+SELECT uuid, ts AS "timestamp", {floats} FROM (
+  SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY ts DESC, broker_time DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM ({valid_readings_sql(kind)}) AS v) AS r
+WHERE rn = 1
+"""
+
+
+HX_LATEST_STATE_SQL = _latest_state_sql(HEAT_EXCHANGER)
