@@ -7,9 +7,10 @@ alone -- then appends what is left. Every message gets exactly one outcome:
 ``null_payload``, ``unreadable``, ``null_field``, ``repeat``,
 ``already_stored`` or ``stored``.
 
-Outcomes are computed against the table as it was before the load and are
-checkpointed before anything is written, so the audit never sees the
-load's own rows, and a replayed batch only finds its keys already stored.
+Outcomes are computed against the table as it was before the load, whose
+keys are matched and written out before anything is appended, so the audit
+never sees the load's own rows, and a replayed batch only finds its keys
+already stored.
 One writer per table is assumed.
 """
 
@@ -41,15 +42,70 @@ class LoadRejected(Exception):
 
 @dataclass
 class LoadResult:
+    """What a load did. ``classified`` is the decoded batch with its first
+    failed check; ``chosen`` holds one reading per key with ``stored_before``.
+    Both depend only on the batch and on files written before the append, so
+    every view below stays fixed after the load."""
+
     table: ReadingTable
-    outcomes: DataFrame  # one row per message: partition, offset, outcome
-    rejected: DataFrame  # partition, offset, reason, for messages not stored
+    classified: DataFrame
+    chosen: DataFrame
+
+    @property
+    def outcomes(self) -> DataFrame:
+        """One row per message: partition, offset and its outcome."""
+        picked = self.chosen.select(
+            *keyed.KEY, F.col("partition").alias("_p"), F.col("offset").alias("_o"), "stored_before"
+        )
+        first = (F.col("partition") == F.col("_p")) & (F.col("offset") == F.col("_o"))
+        valid = self.classified.where(F.col("reject").isNull())
+        valid_outcome = valid.join(picked, keyed.KEY).select(
+            "partition",
+            "offset",
+            F.when(first & F.col("stored_before"), F.lit(readings.ALREADY_STORED))
+            .when(first, F.lit(STORED))
+            .otherwise(F.lit(readings.REPEAT))
+            .alias("outcome"),
+        )
+        rejects = self.classified.where(F.col("reject").isNotNull()).select(
+            "partition", "offset", F.col("reject").alias("outcome")
+        )
+        return rejects.unionByName(valid_outcome)
+
+    @property
+    def rejected(self) -> DataFrame:
+        """Messages not stored, with the reason: partition, offset, reason."""
+        return self.outcomes.where(F.col("outcome") != STORED).select(
+            "partition", "offset", F.col("outcome").alias("reason")
+        )
+
+    def release(self) -> None:
+        """Drop the cached decoded batch; later views recompute it from the messages."""
+        self.classified.unpersist()
 
     def counts(self) -> DataFrame:
-        """One row per outcome, all six present, counts adding up to the messages."""
-        spark = self.outcomes.sparkSession
+        """One row per outcome, all six present, counts adding up to the messages.
+
+        Counted from aggregates, without matching messages one by one: every
+        valid message counts as a repeat, and each chosen reading moves one
+        of them to ``already_stored`` or ``stored``.
+        """
+        spark = self.classified.sparkSession
+        per_message = self.classified.select(
+            F.coalesce(F.col("reject"), F.lit(readings.REPEAT)).alias("outcome"), F.lit(1).alias("n")
+        )
+        chosen_in = self.chosen.select(
+            F.when(F.col("stored_before"), F.lit(readings.ALREADY_STORED)).otherwise(F.lit(STORED)).alias("outcome"),
+            F.lit(1).alias("n"),
+        )
+        chosen_out = self.chosen.select(F.lit(readings.REPEAT).alias("outcome"), F.lit(-1).alias("n"))
+        counted = (
+            per_message.unionByName(chosen_in)
+            .unionByName(chosen_out)
+            .groupBy("outcome")
+            .agg(F.sum("n").alias("messages"))
+        )
         names = spark.createDataFrame([(o, i) for i, o in enumerate(OUTCOMES)], "outcome STRING, _order INT")
-        counted = self.outcomes.groupBy("outcome").agg(F.count(F.lit(1)).alias("messages"))
         return (
             names.join(counted, "outcome", "left")
             .select("outcome", F.coalesce(F.col("messages"), F.lit(0)).cast("bigint").alias("messages"), "_order")
@@ -58,12 +114,12 @@ class LoadResult:
         )
 
 
-def message_outcomes(spark: SparkSession, messages: DataFrame, table: ReadingTable) -> tuple[DataFrame, DataFrame]:
-    """(per-message outcomes, chosen readings with ``stored_before``) for a batch.
+def classify_batch(spark: SparkSession, messages: DataFrame, table: ReadingTable) -> tuple[DataFrame, DataFrame]:
+    """(decoded batch with ``reject``, chosen readings with ``stored_before``).
 
-    Both are written as tables in the shared folder before returning, so
-    they stay fixed when the table changes later. The decoded batch is
-    cached for the three passes over it; lost blocks are recomputed.
+    The chosen readings are written as a table in the shared folder before
+    returning, so they stay fixed when the table changes later. The decoded
+    batch is cached for the passes over it; lost blocks are recomputed.
     """
     ensure_checkpoint_dir(spark)
     kind = table.kind
@@ -80,24 +136,7 @@ def message_outcomes(spark: SparkSession, messages: DataFrame, table: ReadingTab
         .drop("_stored"),
         f"{kind.name}-chosen",
     )
-    picked = flagged.select(
-        *keyed.KEY, F.col("partition").alias("_p"), F.col("offset").alias("_o"), "stored_before"
-    )
-    first = (F.col("partition") == F.col("_p")) & (F.col("offset") == F.col("_o"))
-    valid_outcome = valid.join(picked, keyed.KEY).select(
-        "partition",
-        "offset",
-        F.when(first & F.col("stored_before"), F.lit(readings.ALREADY_STORED))
-        .when(first, F.lit(STORED))
-        .otherwise(F.lit(readings.REPEAT))
-        .alias("outcome"),
-    )
-    rejects = classified.where(F.col("reject").isNotNull()).select(
-        "partition", "offset", F.col("reject").alias("outcome")
-    )
-    outcomes = materialize(rejects.unionByName(valid_outcome), f"{kind.name}-outcomes")
-    classified.unpersist()
-    return outcomes, flagged
+    return classified, flagged
 
 
 def load_messages(
@@ -109,14 +148,12 @@ def load_messages(
     anything is written.
     """
     table.create_if_absent(spark)
-    outcomes, flagged = message_outcomes(spark, messages, table)
-    rejected = outcomes.where(F.col("outcome") != STORED).select(
-        "partition", "offset", F.col("outcome").alias("reason")
-    )
-    if strict and rejected.limit(1).count() > 0:
-        raise LoadRejected(f"{rejected.count()} messages rejected; nothing written to {table.name}")
-    table.append(flagged.where(~F.col("stored_before")).select(*table.kind.stored_columns))
-    return LoadResult(table, outcomes, rejected)
+    classified, chosen = classify_batch(spark, messages, table)
+    result = LoadResult(table, classified, chosen)
+    if strict and result.rejected.limit(1).count() > 0:
+        raise LoadRejected(f"{result.rejected.count()} messages rejected; nothing written to {table.name}")
+    table.append(chosen.where(~F.col("stored_before")).select(*table.kind.stored_columns))
+    return result
 
 
 def upsert_messages(spark: SparkSession, messages: DataFrame, table: ReadingTable) -> tuple[DataFrame, DataFrame]:
@@ -170,12 +207,14 @@ def table_load(spark: SparkSession, tables_dir: str, kind: Kind, strict: bool =
 def hx_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """heat_exchanger_data after loading every hx message under the table's rules."""
     result = table_load(spark, tables_dir, HEAT_EXCHANGER)
+    result.release()
     return result.table.read(spark)
 
 
 def distillation_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """distillation_column_data after loading every distillation message under the table's rules."""
     result = table_load(spark, tables_dir, DISTILLATION)
+    result.release()
     return result.table.read(spark)
 
 
