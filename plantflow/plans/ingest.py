@@ -305,3 +305,13 @@ DISTILLATION_UNIQUE_READINGS_SQL = unique_readings_sql(DISTILLATION)
 HX_NEW_READINGS_SQL = new_readings_sql(HEAT_EXCHANGER)
 DISTILLATION_NEW_READINGS_SQL = new_readings_sql(DISTILLATION)
 MISROUTED_PAYLOADS_SQL = misrouted_payloads_sql()
+
+
+# DuckDB's decode rejects overlong forms, surrogates, code points above
+# U+10FFFF and cut sequences, as well-formed UTF-8 requires.
+PAYLOAD_TRIAGE_SQL = """
+SELECT "partition", "offset",
+       CASE WHEN "value" IS NULL THEN 'null' WHEN TRY(decode("value")) IS NULL THEN 'invalid' ELSE 'text' END AS status,
+       TRY(decode("value")) AS text
+FROM text_messages
+"""

@@ -350,3 +350,14 @@ GROUP BY kind, uuid
 
 
 UNIT_ROSTER_SQL = _unit_roster_sql()
+
+TEST_GROUP_CONSUME_SQL = f"""
+WITH latest AS (SELECT * FROM ({LATEST_COMMITS_SQL}) AS l
+                WHERE group_id = 'test-group' AND topic = 'test-topic')
+SELECT m."partition", m."offset",
+       CASE WHEN m."value" IS NULL THEN 'null' WHEN TRY(decode(m."value")) IS NULL THEN 'invalid' ELSE 'text' END
+         AS status,
+       TRY(decode(m."value")) AS text
+FROM text_messages AS m LEFT JOIN latest AS l ON l."partition" = m."partition"
+WHERE l.committed_offset IS NULL OR m."offset" >= l.committed_offset
+"""
