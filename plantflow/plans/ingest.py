@@ -315,3 +315,50 @@ SELECT "partition", "offset",
        TRY(decode("value")) AS text
 FROM text_messages
 """
+
+
+def _varint_hex_sql(u: str) -> str:
+    """Hex of the varint of an unsigned value ``u`` (HUGEINT below 2**64)."""
+    width = f"(1 + len(list_filter(range(1, 10), lambda k: {u} >= (1::HUGEINT << (7 * k)))))"
+    return (
+        f"array_to_string(list_transform(range({width}), lambda i: printf('%02X', "
+        f"((({u}) >> (7 * i)) & 127)::INTEGER + CASE WHEN i < {width} - 1 THEN 128 ELSE 0 END)), '')"
+    )
+
+
+def _float_hex_sql(x: str) -> str:
+    """Little-endian hex of a double narrowed to the nearest float (NaN as 0x7FC00000)."""
+    f = f"({x})::FLOAT::DOUBLE"
+    a = f"abs({f})"
+    e0 = f"floor(log2({a}))::INTEGER"
+    e = (
+        f"(CASE WHEN pow(2.0, {e0}) > {a} THEN {e0} - 1 "
+        f"WHEN pow(2.0, {e0} + 1) <= {a} THEN {e0} + 1 ELSE {e0} END)"
+    )
+    sign = f"(CASE WHEN {f} < 0 OR CAST({f} AS VARCHAR) LIKE '-%' THEN 2147483648 ELSE 0 END)"
+    bits = (
+        f"(CASE WHEN CAST({f} AS VARCHAR) IN ('nan', '-nan') THEN 2143289344 "
+        f"WHEN isinf({f}) THEN {sign} + 2139095040 "
+        f"WHEN {a} = 0 THEN {sign} "
+        f"WHEN {e} < -126 THEN {sign} + ({a} / pow(2.0, -149))::BIGINT "
+        f"ELSE {sign} + ({e} + 127)::BIGINT * 8388608 + (({a} / pow(2.0, {e}) - 1.0) * 8388608)::BIGINT END)"
+    )
+    h = f"printf('%08X', {bits}::BIGINT)"
+    return f"(substr({h}, 7, 2) || substr({h}, 5, 2) || substr({h}, 3, 2) || substr({h}, 1, 2))"
+
+
+def encode_sql(kind: Kind) -> str:
+    """DuckDB SQL: each stored row of a kind with its bare Avro datum."""
+    ts = '"timestamp"'
+    zigzag = f"(CASE WHEN {ts} >= 0 THEN 2 * {ts}::HUGEINT ELSE -2 * {ts}::HUGEINT - 1 END)"
+    parts = [
+        _varint_hex_sql("(2 * octet_length(encode(uuid))::HUGEINT)"),
+        "hex(encode(uuid))",
+        _varint_hex_sql(zigzag),
+        *[_float_hex_sql(m) for m in kind.measure_names],
+    ]
+    return f'SELECT uuid, {ts}, unhex({" || ".join(parts)}) AS "value" FROM {kind.table}'
+
+
+HX_ENCODE_SQL = encode_sql(HEAT_EXCHANGER)
+DISTILLATION_ENCODE_SQL = encode_sql(DISTILLATION)

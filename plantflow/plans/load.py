@@ -379,3 +379,15 @@ HX_LOAD_AUDIT_SQL = load_audit_sql(HEAT_EXCHANGER)
 DISTILLATION_LOAD_AUDIT_SQL = load_audit_sql(DISTILLATION)
 HX_TABLE_UPSERT_SQL = table_upsert_sql(HEAT_EXCHANGER)
 DISTILLATION_TABLE_UPSERT_SQL = table_upsert_sql(DISTILLATION)
+
+
+def publish_sql(kind: Kind) -> str:
+    """The messages a table's publish adds: topic, the producer's key, the datum."""
+    from plantflow.plans.ingest import encode_sql
+
+    return f"SELECT '{kind.topic}' AS topic, encode('{PRODUCER_KEY.decode()}') AS \"key\", \"value\" FROM ({encode_sql(kind)}) AS e"
+
+
+HX_PUBLISH_SQL = publish_sql(HEAT_EXCHANGER)
+DISTILLATION_PUBLISH_SQL = publish_sql(DISTILLATION)
+TEXT_TOPIC_MIRROR_SQL = f"SELECT '{TEXT_TOPIC}-mirror' AS topic, \"key\", \"value\" FROM text_messages"
