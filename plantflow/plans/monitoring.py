@@ -212,21 +212,45 @@ def topic_replay(
     return replay_from_positions(plant.dump_for_topic(topic).read(spark), positions)
 
 
+def consume_and_commit(
+    messages: DataFrame, commits: DataFrame, group_id: str, topic: str, commit_log: str
+) -> DataFrame:
+    """Read a text topic from a group's saved positions, classify each payload, commit.
+
+    The classified messages are written out first, so positions are
+    committed only for messages already handled; then each partition's new
+    position (its last handled offset plus one) is appended to
+    ``commit_log``, in the columns of ``consumer_offsets``.
+    """
+    from plantflow.session import materialize
+
+    unread = replay_from_positions(messages, saved_positions(commits, group_id, topic))
+    consumed = materialize(
+        unread.select(
+            "partition",
+            "offset",
+            utf8_status(F.col("value")).alias("status"),
+            utf8_text(F.col("value")).alias("text"),
+        ),
+        f"{group_id}-consumed",
+    )
+    text_topic_commits(consumed, group_id, topic).write.mode("append").parquet(commit_log)
+    return consumed
+
+
 def text_topic_consume(
     spark: SparkSession, tables_dir: str, group_id: str = "test-group", topic: str = TEXT_TOPIC
 ) -> DataFrame:
-    """Read the text topic from the group's saved positions and classify each payload.
+    """Consume the text topic for a group from its saved positions, classify payloads, commit.
 
-    The new positions to commit are given by ``text_topic_commits``.
+    The group's new commits go to a commit log in a fresh shared folder; the
+    plant folder itself is only read.
     """
+    from plantflow.session import new_workspace
+
     plant = Plant(spark, tables_dir)
-    unread = replay_from_positions(plant.dump_for_topic(topic).read(spark), saved_positions(plant.commits(), group_id, topic))
-    return unread.select(
-        "partition",
-        "offset",
-        utf8_status(F.col("value")).alias("status"),
-        utf8_text(F.col("value")).alias("text"),
-    )
+    log_folder = f"{new_workspace(spark, f'{group_id}-commits')}/consumer_offsets"
+    return consume_and_commit(plant.dump_for_topic(topic).read(spark), plant.commits(), group_id, topic, log_folder)
 
 
 def text_topic_commits(consumed: DataFrame, group_id: str, topic: str = TEXT_TOPIC) -> DataFrame:
