@@ -114,7 +114,9 @@ class LoadResult:
         )
 
 
-def classify_batch(spark: SparkSession, messages: DataFrame, table: ReadingTable) -> tuple[DataFrame, DataFrame]:
+def classify_batch(
+    spark: SparkSession, messages: DataFrame, table: ReadingTable, scratch: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """(decoded batch with ``reject``, chosen readings with ``stored_before``).
 
     The chosen readings are written as a table in the shared folder before
@@ -135,20 +137,26 @@ def classify_batch(spark: SparkSession, messages: DataFrame, table: ReadingTable
         .withColumn("stored_before", F.coalesce(F.col("_stored"), F.lit(False)))
         .drop("_stored"),
         f"{kind.name}-chosen",
+        path=f"{scratch}/chosen" if scratch else None,
     )
     return classified, flagged
 
 
 def load_messages(
-    spark: SparkSession, messages: DataFrame, table: ReadingTable, strict: bool = False
+    spark: SparkSession,
+    messages: DataFrame,
+    table: ReadingTable,
+    strict: bool = False,
+    scratch: str | None = None,
 ) -> LoadResult:
     """Load a batch of messages into ``table`` under its key and NOT NULL rules.
 
     In ``strict`` mode any rejected message raises ``LoadRejected`` before
-    anything is written.
+    anything is written. ``scratch`` is a folder for the batch's working
+    table; repeated loads (micro-batches) that share it overwrite it.
     """
     table.create_if_absent(spark)
-    classified, chosen = classify_batch(spark, messages, table)
+    classified, chosen = classify_batch(spark, messages, table, scratch)
     result = LoadResult(table, classified, chosen)
     if strict and result.rejected.limit(1).count() > 0:
         raise LoadRejected(f"{result.rejected.count()} messages rejected; nothing written to {table.name}")

@@ -70,13 +70,15 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{_uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, label: str):
-    """Write ``df`` as a Parquet table in a fresh shared folder and read it back.
+def materialize(df, label: str, path: str | None = None):
+    """Write ``df`` as a Parquet table in a shared folder and read it back.
 
     This cuts lineage like ``checkpoint()`` but computes the input once and
-    keeps it columnar; the table outlives any executor.
+    keeps it columnar; the table outlives any executor. Without ``path`` a
+    fresh folder is used; a long-running stream passes one fixed ``path``
+    that each micro-batch overwrites, so its disk use stays bounded.
     """
     spark = df.sparkSession
-    path = new_workspace(spark, label)
+    path = path or new_workspace(spark, label)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
