@@ -69,18 +69,25 @@ class KafkaTopic:
     A stream without a checkpoint starts at ``starting_offsets``, which is
     ``latest`` by default, as a plain Kafka consumer does; a checkpointed
     stream resumes from its saved offsets.
+
+    Spark reads each Kafka partition in one task unless ``minPartitions``
+    asks for more; since a constant message key puts most of a topic in one
+    partition, reads ask for at least the cluster's parallelism
+    (``min_partitions``), which splits a hot partition by offset range.
     """
 
     bootstrap_servers: str
     topic: str
     starting_offsets: str = "latest"
+    min_partitions: int | None = None
     options: dict = field(default_factory=dict)
 
-    def _reader(self, reader):
+    def _reader(self, spark: SparkSession, reader):
         reader = (
             reader.format("kafka")
             .option("kafka.bootstrap.servers", self.bootstrap_servers)
             .option("subscribe", self.topic)
+            .option("minPartitions", str(self.min_partitions or spark.sparkContext.defaultParallelism))
         )
         for k, v in self.options.items():
             reader = reader.option(k, v)
@@ -88,10 +95,10 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every retained message, oldest first, as a batch."""
-        return self._reader(spark.read).option("startingOffsets", "earliest").load()
+        return self._reader(spark, spark.read).option("startingOffsets", "earliest").load()
 
     def read_stream(self, spark: SparkSession, max_offsets_per_trigger: int | None = None) -> DataFrame:
-        reader = self._reader(spark.readStream).option("startingOffsets", self.starting_offsets)
+        reader = self._reader(spark, spark.readStream).option("startingOffsets", self.starting_offsets)
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load()
