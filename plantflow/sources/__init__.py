@@ -1,0 +1 @@
+"""Where messages and readings live: topics (file dumps or Kafka) and keyed tables."""

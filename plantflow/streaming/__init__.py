@@ -1,0 +1 @@
+"""Structured Streaming jobs: ingestion, stream-to-table loads, dedup and state."""
