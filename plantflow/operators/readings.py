@@ -24,7 +24,6 @@ ALREADY_STORED = "already_stored"
 STORED = "stored"
 OUTCOMES = (NULL_PAYLOAD, UNREADABLE, NULL_FIELD, REPEAT, ALREADY_STORED, STORED)
 
-POSITION = ["topic", "partition", "offset"]
 
 
 def decode(messages: DataFrame, kind: Kind, on_unreadable: str = "null") -> DataFrame:

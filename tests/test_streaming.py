@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import time
 
-import pandas as pd
 import pytest
 from brute import write_record
 from frames import assert_same_rows, spark_rows
