@@ -180,3 +180,11 @@ def test_console_sink_prints_untruncated(tmp_path):
     out = subprocess.run([sys.executable, str(script), root], capture_output=True, text=True, timeout=300)
     assert out.returncode == 0, out.stderr[-2000:]
     assert "and-a-long-tail-past-twenty-characters" in out.stdout and "Batch: 0" in out.stdout
+
+
+def test_topic_scan_as_stream_equals_batch(spark, small_dir):
+    from plantflow.plans import monitoring
+
+    streamed = spark_rows(monitoring.topic_scan(spark, small_dir, "distillation-topic", streaming=True))
+    batch = spark_rows(monitoring.topic_scan(spark, small_dir, "distillation-topic"))
+    assert_same_rows(streamed, batch)
