@@ -188,3 +188,16 @@ def test_topic_scan_as_stream_equals_batch(spark, small_dir):
     streamed = spark_rows(monitoring.topic_scan(spark, small_dir, "distillation-topic", streaming=True))
     batch = spark_rows(monitoring.topic_scan(spark, small_dir, "distillation-topic"))
     assert_same_rows(streamed, batch)
+
+
+def test_dedup_remembers_keys_across_restarts(spark, scratch):
+    dump = _topic(spark, f"{scratch}/topic", 2)
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    runner.run_together([to_table.start_dedup_stream(spark, dump.read_stream(spark, 1), HEAT_EXCHANGER, out, ckpt)])
+    assert spark.read.parquet(out).count() == 4
+    time.sleep(1.5)  # the late file arrives after the stop
+    _write_file(spark, f"{scratch}/topic", _batches()[2], "batch2")
+    runner.run_together([to_table.start_dedup_stream(spark, dump.read_stream(spark, 1), HEAT_EXCHANGER, out, ckpt)])
+    rows = spark_rows(spark.read.parquet(out))
+    assert len(rows) == 5 and not rows.duplicated(["uuid", "timestamp"]).any()
+    assert rows[(rows.uuid.str.endswith("1")) & (rows.timestamp == 1_000)].tc_in.tolist() == [1.0]
