@@ -160,6 +160,7 @@ sys.path.insert(0, sys.argv[1] + "/tests")
 from brute import write_record
 spark = local_session(cores=2)
 folder = tempfile.mkdtemp()
+# A made-up reading for the test, with a unit id longer than the console's default cell width.
 uuid = "00000000-0000-4000-8000-" + "f" * 12 + "-and-a-long-tail-past-twenty-characters"
 row = (b"key", write_record(uuid, 1, [1.0] * 6), "hx-topic", 0, 0, dt.datetime(2026, 3, 1), 0)
 spark.createDataFrame([row], ENVELOPE_SCHEMA).write.parquet(folder + "/topic")
