@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.functions.payloads import is_canonical_uuid
-from plantflow.kinds import HEAT_EXCHANGER, KINDS, Kind
+from plantflow.kinds import DISTILLATION, HEAT_EXCHANGER, KINDS, Kind
 from plantflow.operators import readings
 from plantflow.operators.joins import lookup
 from plantflow.plans.plant import Plant
@@ -81,14 +81,13 @@ def out_of_range_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def measure_zscores(spark: SparkSession, tables_dir: str, limit: float = Z_LIMIT) -> DataFrame:
-    """Stored heat-exchanger measures more than ``limit`` standard deviations from their unit's mean.
+def zscore_outliers(spark: SparkSession, tables_dir: str, kind: Kind, limit: float = Z_LIMIT) -> DataFrame:
+    """Stored measures of a kind more than ``limit`` standard deviations from their unit's mean.
 
     Per-unit statistics are an aggregation (partial before the shuffle), and
     the statistics table -- one row per unit and measure -- is joined back
     after a size check, so the hot unit's rows are never shuffled to one task.
     """
-    kind = HEAT_EXCHANGER
     long = _unpivot(Plant(spark, tables_dir).stored(kind), kind, ["uuid", "timestamp"])
     finite = long.where(~F.isnan("value") & ~F.col("value").isin(float("inf"), float("-inf")))
     stats = (
@@ -109,6 +108,16 @@ def measure_zscores(spark: SparkSession, tables_dir: str, limit: float = Z_LIMIT
     )
 
 
+def measure_zscores(spark: SparkSession, tables_dir: str, limit: float = Z_LIMIT) -> DataFrame:
+    """Stored heat-exchanger measures far from their unit's own mean, in standard deviations."""
+    return zscore_outliers(spark, tables_dir, HEAT_EXCHANGER, limit)
+
+
+def distillation_measure_zscores(spark: SparkSession, tables_dir: str, limit: float = Z_LIMIT) -> DataFrame:
+    """Stored distillation measures far from their unit's own mean, in standard deviations."""
+    return zscore_outliers(spark, tables_dir, DISTILLATION, limit)
+
+
 def stored_conflicts(spark: SparkSession, tables_dir: str, kind: Kind) -> DataFrame:
     """Stored readings that arriving valid readings contradict: same key, other measures.
 
@@ -135,6 +144,11 @@ def hx_stored_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_conflicts(spark, tables_dir, HEAT_EXCHANGER)
 
 
+def distillation_stored_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored distillation readings that arriving messages contradict."""
+    return stored_conflicts(spark, tables_dir, DISTILLATION)
+
+
 # --- reference SQL (DuckDB, tables registered as views under their names) ------
 # NaN is tested through its text form, which DuckDB builds reliably.
 
@@ -172,20 +186,25 @@ SELECT table_name, uuid, "timestamp", measure, value FROM r
 WHERE CAST(value AS VARCHAR) IN ('nan', '-nan') OR isinf(value) OR value < 0 OR value >= high
 """
 
-MEASURE_ZSCORES_SQL = """
+def _zscores_sql(kind: Kind) -> str:
+    return f"""
 WITH u AS (
   SELECT uuid, "timestamp", measure, value
-  FROM (UNPIVOT heat_exchanger_data ON tc_in, tc_out, th_in, th_out, flow_rate, pressure_drop
+  FROM (UNPIVOT {kind.table} ON {", ".join(kind.measure_names)}
         INTO NAME measure VALUE value) AS a
   WHERE NOT CAST(value AS VARCHAR) IN ('nan', '-nan') AND NOT isinf(value)),
 s AS (SELECT uuid, measure, count(*) AS n, avg(value) AS mean, stddev_pop(value) AS sd
       FROM u GROUP BY uuid, measure)
 SELECT u.uuid, u."timestamp", u.measure, u.value, (u.value - s.mean) / s.sd AS z
 FROM u JOIN s ON s.uuid = u.uuid AND s.measure = u.measure
-WHERE s.n >= 2 AND s.sd > 0 AND abs((u.value - s.mean) / s.sd) > 4
+WHERE s.n >= 2 AND s.sd > 0 AND abs((u.value - s.mean) / s.sd) > {Z_LIMIT}
 """
 
 
+MEASURE_ZSCORES_SQL = _zscores_sql(HEAT_EXCHANGER)
+DISTILLATION_MEASURE_ZSCORES_SQL = _zscores_sql(DISTILLATION)
+
+
 def _nonconforming_unit_ids_sql() -> str:
     from plantflow.functions.payloads import CANONICAL_UUID_PATTERN
     from plantflow.plans.ingest import valid_readings_sql
@@ -217,3 +236,4 @@ HAVING count(*) FILTER (WHERE NOT ({same})) > 0
 
 NONCONFORMING_UNIT_IDS_SQL = _nonconforming_unit_ids_sql()
 HX_STORED_CONFLICTS_SQL = _stored_conflicts_sql(HEAT_EXCHANGER)
+DISTILLATION_STORED_CONFLICTS_SQL = _stored_conflicts_sql(DISTILLATION)
