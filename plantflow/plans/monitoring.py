@@ -385,3 +385,45 @@ SELECT m."partition", m."offset",
 FROM text_messages AS m LEFT JOIN latest AS l ON l."partition" = m."partition"
 WHERE l.committed_offset IS NULL OR m."offset" >= l.committed_offset
 """
+
+
+# A unit is silent when its latest reading is more than this behind its kind's topic.
+SILENCE_AFTER_MS = 3_600_000
+
+
+def unit_silence_report(spark: SparkSession, tables_dir: str, threshold_ms: int = SILENCE_AFTER_MS) -> DataFrame:
+    """Units that stopped sending: latest reading time per unit against its topic's latest broker time.
+
+    ``as_of`` is the latest broker time on the kind's topic, in Unix ms (broker
+    time, so a unit whose clock runs ahead does not move it). ``silent_ms`` is
+    how far the unit's latest stored or arriving reading trails it; units
+    more than ``threshold_ms`` behind are ``silent``. The as-of table has one
+    row per kind, so it is broadcast.
+    """
+    plant = Plant(spark, tables_dir)
+    roster = unit_roster(spark, tables_dir)
+    parts = [
+        plant.messages(k).select(F.lit(k.name).alias("kind"), broker_millis(F.col("timestamp")).alias("t"))
+        for k in KINDS
+    ]
+    as_of = parts[0].unionByName(parts[1]).groupBy("kind").agg(F.max("t").alias("as_of"))
+    silent_ms = F.col("as_of") - F.col("last_time")
+    return roster.join(F.broadcast(as_of), "kind", "left").select(
+        "kind",
+        "uuid",
+        "last_time",
+        "as_of",
+        silent_ms.alias("silent_ms"),
+        F.coalesce(silent_ms > threshold_ms, F.lit(False)).alias("silent"),
+    )
+
+
+UNIT_SILENCE_REPORT_SQL = f"""
+WITH r AS ({UNIT_ROSTER_SQL}),
+a AS (SELECT 'hx' AS kind, max(epoch_us("timestamp") // 1000) AS as_of FROM hx_messages
+      UNION ALL
+      SELECT 'distillation', max(epoch_us("timestamp") // 1000) FROM distillation_messages)
+SELECT r.kind, r.uuid, r.last_time, a.as_of, a.as_of - r.last_time AS silent_ms,
+       coalesce(a.as_of - r.last_time > {SILENCE_AFTER_MS}, false) AS silent
+FROM r LEFT JOIN a ON a.kind = r.kind
+"""
