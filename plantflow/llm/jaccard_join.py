@@ -205,6 +205,15 @@ def jaccard_groups(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> D
     )
 
 
+def drop_near_copies(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> DataFrame:
+    """The rows of ``docs`` without those that have a near copy with a lesser ``doc_id``, all columns kept.
+
+    Groups are those of ``jaccard_groups``. Rows without an id stay.
+    """
+    groups = jaccard_groups(docs.where("doc_id is not null"), size, similarity)
+    return docs.join(groups.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti")
+
+
 def near_copy_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of ``documents`` that share at least 90 % of their distinct three-word shingles."""
     return jaccard_groups(spark.read.parquet(f"{tables}/documents.parquet"), size=3, similarity="0.9")
