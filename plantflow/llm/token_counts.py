@@ -63,9 +63,10 @@ def frequent_pre_tokens(docs: DataFrame) -> list[str]:
     words = docs.select(F.pmod(F.spark_partition_id(), F.lit(64)).alias("group"), F.explode(F.split("text", " ")).alias("word"))
     words = words.where(F.length("word") <= CACHED_CHARS)
     sketches = words.groupBy("group").agg(F.expr(f"approx_top_k_accumulate(word, {COUNTERS})").alias("sketch"))
-    merged = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {COUNTERS})").alias("sketch"))
-    found = merged.select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})").alias("top")).first()["top"]
-    return [row["item"] for row in found or []]
+    # Grouped, though into one group: without a key, tasks that got no sketch would fail to send an empty one.
+    merged = sketches.groupBy(F.pmod("group", F.lit(1))).agg(F.expr(f"approx_top_k_combine(sketch, {COUNTERS})").alias("sketch"))
+    found = merged.select(F.expr(f"approx_top_k_estimate(sketch, {FREQUENT})").alias("top")).first()
+    return [row["item"] for row in found["top"]] if found else []
 
 
 def count_tokens(docs: DataFrame, model_file: str, limit: int = 4096) -> DataFrame:
