@@ -96,3 +96,12 @@ def words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray) -> tuple[n
     starts = np.flatnonzero(inside & border[:-1])
     ends = np.flatnonzero(inside & border[1:]) + 1
     return starts, ends, np.searchsorted(starts, offsets)
+
+
+def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` values in a row, by their first position."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values, reach = np.minimum(values[:-step], values[step:]), reach + step
+    return values
