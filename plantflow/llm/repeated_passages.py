@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from plantflow.llm import textarrays as ta
 
@@ -101,8 +102,10 @@ def _remove(window: int):
                         texts.append(b" ".join([raw[s:e] for s, e in zip(p.starts[kept].tolist(), p.ends[kept].tolist())]))
                     else:
                         texts.append(raw[offsets[i] : offsets[i + 1]])
-                columns = [pa.array(np.diff(p.first), pa.int64()), pa.array(removed, pa.int64()), pa.array(texts, pa.binary()).cast(pa.string())]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id")[row:end], *columns], ["doc_id", "n_words", "n_removed", "kept"])
+                part = batch.slice(row, end - row).drop_columns("known")
+                part = part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()).cast(pa.string()))
+                part = part.append_column("n_words", pa.array(np.diff(p.first), pa.int64()))
+                yield part.append_column("n_removed", pa.array(removed, pa.int64()))
 
     return remove
 
@@ -116,24 +119,27 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Remove from each text the words of every ``window``-word run that a document with a lesser id also has.
 
-    ``docs`` needs ``doc_id`` (unique, not null) and ``text``; other columns
-    are ignored. Words are what white space separates, compared as they are.
+    ``docs`` needs ``doc_id`` (a unique long, not null) and ``text``. Words are what white space separates, compared as they are.
     Runs are judged on the texts as given. A text shorter than the window, an
     empty and a null one lose nothing.
 
-    Returns doc_id, n_words, n_removed and kept: the words left, joined by
-    single spaces, or the text as it was (null: empty) if nothing was removed.
+    Returns all columns of ``docs``. ``text`` has the words left, joined by
+    single spaces, or is as it was (null: empty) if nothing was removed.
+    ``n_words`` and ``n_removed`` are added, in place of columns so named.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    entries = _shared(docs.mapInArrow(_entries(window), "doc_id long, entry long"), "entry")
+    docs = docs.drop("n_words", "n_removed")
+    texts = docs.select("doc_id", "text")
+    entries = _shared(texts.mapInArrow(_entries(window), "doc_id long, entry long"), "entry")
     listed = entries.groupBy("doc_id").agg(F.collect_set("entry").alias("entries"))
-    windows = docs.join(listed, "doc_id").mapInArrow(_candidates(window), "doc_id long, window long")
+    windows = texts.join(listed, "doc_id").mapInArrow(_candidates(window), "doc_id long, window long")
     known = _shared(windows, "window").where("first < doc_id").groupBy("doc_id").agg(F.collect_set("window").alias("known"))
-    return docs.join(known, "doc_id", "left").mapInArrow(_remove(window), "doc_id long, n_words long, n_removed long, kept string")
+    known = known.withColumnRenamed("doc_id", "known_id")
+    marked = docs.join(known, F.col("doc_id") == F.col("known_id"), "left").select(*docs.columns, "known")
+    return marked.mapInArrow(_remove(window), StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())]))
 
 
 def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """``documents`` without the 13-word runs that an earlier document has; what is left comes as a digest."""
-    cleaned = remove_repeated_passages(spark.read.parquet(f"{tables}/documents.parquet"))
-    words = F.array_remove(F.split(F.translate("kept", "\t\n\x0b\x0c\r", "     "), " "), "")
+    cleaned = remove_repeated_passages(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"))
+    words = F.array_remove(F.split(F.translate("text", "\t\n\x0b\x0c\r", "     "), " "), "")
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.array_join(words, " "), 256).alias("kept_sha256"))
