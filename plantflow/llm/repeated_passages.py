@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -116,6 +116,12 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(spread.select(key, "first"), key)
 
 
+def _joined(docs: DataFrame, lists: DataFrame) -> DataFrame:
+    """``docs`` with each document's list, or null."""
+    of, name = lists.columns
+    return docs.join(lists.withColumnRenamed(of, "_of"), F.col("doc_id") == F.col("_of"), "left").select(*docs.columns, name)
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Remove from each text the words of every ``window``-word run that a document with a lesser id also has.
 
@@ -131,10 +137,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     texts = docs.select("doc_id", "text")
     entries = _shared(texts.mapInArrow(_entries(window), "doc_id long, entry long"), "entry")
     listed = entries.groupBy("doc_id").agg(F.collect_set("entry").alias("entries"))
-    windows = texts.join(listed, "doc_id").mapInArrow(_candidates(window), "doc_id long, window long")
-    known = _shared(windows, "window").where("first < doc_id").groupBy("doc_id").agg(F.collect_set("window").alias("known"))
-    known = known.withColumnRenamed("doc_id", "known_id")
-    marked = docs.join(known, F.col("doc_id") == F.col("known_id"), "left").select(*docs.columns, "known")
+    # A left join, as the last one is: Spark then shuffles the texts once for both.
+    windows = _joined(texts, listed).mapInArrow(_candidates(window), "doc_id long, window long")
+    # Windows are many, so they are shuffled once and not joined with their counts.
+    first = F.min("doc_id").over(Window.partitionBy("window"))
+    known = windows.withColumn("first", first).where("first < doc_id").groupBy("doc_id").agg(F.collect_set("window").alias("known"))
+    marked = _joined(docs, known)
     return marked.mapInArrow(_remove(window), StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())]))
 
 
