@@ -67,13 +67,13 @@ def _candidates(window: int):
         for batch in batches:
             for row, end, data, offsets in ta.chunks(batch.column("text")):
                 p = _Parsed(data, offsets, window)
-                keep = _listed(batch.column("entries")[row:end], p.document[p.at], p.entries)
+                keep = listed(batch.column("entries")[row:end], p.document[p.at], p.entries)
                 yield _rows(batch.column("doc_id")[row:end], p.document[p.at][keep], p.windows[keep], "window")
 
     return candidates
 
 
-def _listed(lists: pa.Array, document: np.ndarray, values: np.ndarray) -> np.ndarray:
+def listed(lists: pa.Array, document: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Whether each value is in its document's list; a null list is empty."""
     out = np.zeros(len(values), bool)
     borders = np.searchsorted(document, np.arange(len(lists) + 1))
@@ -89,7 +89,7 @@ def _remove(window: int):
         for batch in batches:
             for row, end, data, offsets in ta.chunks(batch.column("text")):
                 p = _Parsed(data, offsets, window)
-                known = p.at[_listed(batch.column("known")[row:end], p.document[p.at], p.windows)]
+                known = p.at[listed(batch.column("known")[row:end], p.document[p.at], p.windows)]
                 change = np.zeros(len(p.starts) + 1, int)
                 np.add.at(change, known, 1)
                 np.add.at(change, known + window, -1)
@@ -116,10 +116,10 @@ def _shared(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(spread.select(key, "first"), key)
 
 
-def _joined(docs: DataFrame, lists: DataFrame) -> DataFrame:
-    """``docs`` with each document's list, or null."""
-    of, name = lists.columns
-    return docs.join(lists.withColumnRenamed(of, "_of"), F.col("doc_id") == F.col("_of"), "left").select(*docs.columns, name)
+def join_lists(docs: DataFrame, lists: DataFrame) -> DataFrame:
+    """``docs`` with each document's lists, or nulls; the first column of ``lists`` is its id."""
+    of, *names = lists.columns
+    return docs.join(lists.withColumnRenamed(of, "_of"), F.col("doc_id") == F.col("_of"), "left").select(*docs.columns, *names)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -138,11 +138,11 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     entries = _shared(texts.mapInArrow(_entries(window), "doc_id long, entry long"), "entry")
     listed = entries.groupBy("doc_id").agg(F.collect_set("entry").alias("entries"))
     # A left join, as the last one is: Spark then shuffles the texts once for both.
-    windows = _joined(texts, listed).mapInArrow(_candidates(window), "doc_id long, window long")
+    windows = join_lists(texts, listed).mapInArrow(_candidates(window), "doc_id long, window long")
     # Windows are many, so they are shuffled once and not joined with their counts.
     first = F.min("doc_id").over(Window.partitionBy("window"))
     known = windows.withColumn("first", first).where("first < doc_id").groupBy("doc_id").agg(F.collect_set("window").alias("known"))
-    marked = _joined(docs, known)
+    marked = join_lists(docs, known)
     return marked.mapInArrow(_remove(window), StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())]))
 
 
