@@ -37,8 +37,9 @@ class _Strings:
         ends = np.repeat(offsets[1:], np.diff(offsets))
         self.at = np.flatnonzero(np.arange(len(data)) + length <= ends)
         self.document = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[self.at]
-        parts = np.arange(max(0, len(data) - PART + 1))
-        self.entries = ta.sliding_least(ta.fingerprints(data, parts, parts + PART), length - PART + 1)[self.at]
+        starts = np.arange(max(0, len(data) - PART + 1))
+        self.parts = ta.fingerprints(data, starts, starts + PART)
+        self.entries = ta.sliding_least(self.parts, length - PART + 1)[self.at]
 
     def runs(self) -> tuple[np.ndarray, np.ndarray]:
         """For each run of neighbours under one entry, its first string's number and a fingerprint of all its bytes."""
@@ -46,10 +47,12 @@ class _Strings:
         first = np.flatnonzero(np.append(True, change)[: len(self.at)])
         last = np.append(first[1:], len(self.at))[: len(first)] - 1
         content = ta.fingerprints(self.data, self.at[first], self.at[last] + self.length)
-        # A run too long for one place of its entry's part repeats it, so its own strings may repeat each other.
-        # Filed a second time with another content, it counts as differing.
-        long = last - first > self.length - PART
-        return np.append(first, first[long]), np.append(content, ~content[long])
+        # In periodic text one string holds its entry's part twice, and strings of one run may be equal.
+        # Such a run is filed a second time with another content, so that it counts as differing.
+        order = np.argsort(self.parts, kind="stable")
+        close = (self.parts[order][1:] == self.parts[order][:-1]) & (np.diff(order) <= self.length - PART)
+        periodic = np.isin(self.entries[first], self.parts[order[1:][close]])
+        return np.append(first, first[periodic]), np.append(content, ~content[periodic])
 
     def windows(self, chosen: np.ndarray) -> np.ndarray:
         return ta.fingerprints(self.data, self.at[chosen], self.at[chosen] + self.length)
@@ -118,10 +121,14 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     runs = docs.mapInArrow(_runs(length), "doc_id long, entry long, content long")
-    entries = runs.groupBy("entry").agg(F.count("*").alias("runs"), (F.min("content") == F.max("content")).alias("alike")).where("runs > 1")
-    lists = (
-        runs.select("doc_id", "entry").join(entries, "entry").groupBy("doc_id")
-        .agg(F.collect_set(F.when(F.col("alike"), F.col("entry"))).alias("equal"), F.collect_set(F.when(~F.col("alike"), F.col("entry"))).alias("differing"))
+    # Runs are many, so they are shuffled once and not joined with their counts.
+    entry = Window.partitionBy("entry")
+    shared = runs.select(
+        "doc_id", "entry", F.count("*").over(entry).alias("runs"), (F.min("content").over(entry) == F.max("content").over(entry)).alias("alike")
+    ).where("runs > 1")
+    lists = shared.groupBy("doc_id").agg(
+        F.collect_set(F.when(F.col("alike"), F.col("entry"))).alias("equal"),
+        F.collect_set(F.when(~F.col("alike"), F.col("entry"))).alias("differing"),
     )
     strings = join_lists(docs, lists).mapInArrow(_differing(length), "doc_id long, string long")
     repeated = strings.withColumn("places", F.count("*").over(Window.partitionBy("string"))).where("places > 1")
