@@ -1,29 +1,22 @@
-"""Joins against small lookup tables, with a checked size.
+"""Joins against small lookup tables.
 
-A per-unit statistics table or a per-partition position table is usually
-tiny next to the readings it is joined with, and broadcasting it avoids
-shuffling the readings -- which matters when one unit or one partition
-holds a third of them. But such tables grow with the fleet, so the size is
-checked before broadcasting; above the bound the join stays a shuffle join,
-and adaptive execution splits skewed partitions of it.
+A per-unit statistics table or a per-partition position table is usually tiny
+next to the readings it is joined with, and broadcasting it avoids shuffling
+the readings -- which matters when one unit or one partition holds a third of
+them. But such tables grow with the fleet, so their size has to decide.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Rows a lookup table may hold and still be broadcast to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
+from plantflow.session import materialize
 
 
-def lookup(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
+def lookup(small: DataFrame) -> DataFrame:
+    """``small`` as a written table, whose size in bytes Spark knows when it plans a join.
 
-    The table is persisted first, so that counting it and joining with it
-    compute it once; lost blocks are recomputed from lineage.
+    Below the session's broadcast threshold it is broadcast; above it the join
+    stays a shuffle join, and adaptive execution splits skewed partitions.
     """
-    kept = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.limit(max_rows + 1).count()
-    return F.broadcast(kept) if n <= max_rows else kept
+    return materialize(small, "lookup")

@@ -21,6 +21,7 @@ import uuid as _uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -226,14 +227,21 @@ def distillation_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.table.read(spark)
 
 
+def load_audit(spark: SparkSession, tables_dir: str, kind: Kind) -> DataFrame:
+    result = table_load(spark, tables_dir, kind)
+    counts = materialize(result.counts(), f"{kind.name}-audit")
+    result.release()
+    return counts
+
+
 def hx_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per outcome of a full heat-exchanger load."""
-    return table_load(spark, tables_dir, HEAT_EXCHANGER).counts()
+    return load_audit(spark, tables_dir, HEAT_EXCHANGER)
 
 
 def distillation_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per outcome of a full distillation load."""
-    return table_load(spark, tables_dir, DISTILLATION).counts()
+    return load_audit(spark, tables_dir, DISTILLATION)
 
 
 def table_upsert(spark: SparkSession, tables_dir: str, kind: Kind) -> DataFrame:
@@ -260,7 +268,9 @@ def register_existing_tables(spark: SparkSession, tables_dir: str, database: str
         path = f"{tables_dir.rstrip('/')}/{k.table}.parquet"
         try:
             spark.read.parquet(path).schema
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             continue
         spark.catalog.createTable(f"{database}.{k.table}", path=path, source="parquet")
         found.append(k.table)

@@ -38,28 +38,29 @@ QUEUE_WAIT_MS = 2000
 class TopicDump:
     """A topic stored as Parquet files with Kafka's message columns.
 
-    ``folder`` holds the files; ``pattern`` selects this topic's files in it
-    (a folder may hold several topics' dumps side by side).
+    ``pattern`` selects this topic's dump in ``folder``, which may hold several
+    topics' dumps side by side. It matches Parquet files, or folders of them.
     """
 
     folder: str
     topic: str
     pattern: str = "*.parquet"
 
+    @property
+    def path(self) -> str:
+        return f"{self.folder.rstrip('/')}/{self.pattern}"
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages as a batch."""
-        return (
-            spark.read.schema(ENVELOPE_SCHEMA)
-            .option("pathGlobFilter", self.pattern)
-            .parquet(self.folder)
-        )
+        return spark.read.schema(ENVELOPE_SCHEMA).parquet(self.path)
 
     def read_stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
         """All messages as a stream; a checkpoint remembers the files already read."""
-        reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", self.pattern)
+        reader = spark.readStream.schema(ENVELOPE_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(self.folder)
+        # Braces make the path a pattern; without one, a stream takes folders only.
+        return reader.parquet(f"{self.folder.rstrip('/')}/{{{self.pattern}}}")
 
 
 @dataclass(frozen=True)
