@@ -74,7 +74,9 @@ def _band(n: int, least: Fraction) -> tuple[int, int]:
 def _bands(s: np.ndarray, least: Fraction) -> list[dict]:
     """Bitmap and part fingerprints for each band in which the set may meet a partner."""
     out = []
-    for band, parts in sorted({_band(len(s), least), _band(int(len(s) / least), least)}):
+    largest = int(len(s) / least)
+    sizes = {*range(len(s), largest, len(s) // 8 + 1), largest}  # steps much shorter than a band
+    for band, parts in sorted({_band(size, least) for size in sizes}):
         part = ((s >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)  # rises with s
         cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
         sums = np.append(np.uint64(0), np.cumsum(s * np.uint64(0x2545F4914F6CDD1D), dtype=np.uint64))
