@@ -162,11 +162,11 @@ def jaccard_groups(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> D
     filled = sets.where("n_shingles > 0")
     classes = materialize(filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id")), "shingle-classes")
 
-    parts = (
-        filled.join(classes.select(F.col("id").alias("doc_id")), "doc_id")
-        .select(F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("band"))
-        .select("id", "n_shingles", "band.bits", F.explode("band.parts").alias("part"))
+    bands = filled.join(classes.select(F.col("id").alias("doc_id")), "doc_id").select(
+        F.col("doc_id").alias("id"), "n_shingles", F.posexplode("bands").alias("band", "described")
     )
+    # Bitmaps stay behind until it is known which few members need them.
+    parts = bands.select("id", "band", F.explode("described.parts").alias("part"))
     tiles = parts.groupBy("part").agg(F.count("*").alias("members"), F.min("id").alias("first"), F.max("id").alias("last"))
     tiles = materialize(tiles.where("members > 1"), "tiles")
     # A tile of two is its own pair; only larger ones need their members listed.
@@ -189,6 +189,7 @@ def jaccard_groups(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> D
     mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
     tiled = (
         grouped.join(split.select("part"), "part")
+        .join(bands.select("id", "band", "n_shingles", "described.bits"), ["id", "band"])
         .withColumn("mine", mine)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
