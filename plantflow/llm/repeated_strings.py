@@ -47,10 +47,10 @@ class _Strings:
         first = np.flatnonzero(np.append(True, change)[: len(self.at)])
         last = np.append(first[1:], len(self.at))[: len(first)] - 1
         content = ta.fingerprints(self.data, self.at[first], self.at[last] + self.length)
-        # In periodic text one string holds its entry's part twice, and strings of one run may be equal.
+        # In periodic text two neighbouring strings hold the same part at two places, and strings of one run may be equal.
         # Such a run is filed a second time with another content, so that it counts as differing.
         order = np.argsort(self.parts, kind="stable")
-        close = (self.parts[order][1:] == self.parts[order][:-1]) & (np.diff(order) <= self.length - PART)
+        close = (self.parts[order][1:] == self.parts[order][:-1]) & (np.diff(order) <= self.length - PART + 1)
         periodic = np.isin(self.entries[first], self.parts[order[1:][close]])
         return np.append(first, first[periodic]), np.append(content, ~content[periodic])
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -49,7 +50,7 @@ def test_repeated_passages(docs, texts):
         assert SPACED.findall(found[i]["text"]) == [x for k, x in enumerate(w) if k not in gone]
 
 
-def test_repeated_strings(docs, texts):
+def check_repeated_strings(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     places = Counter(t[a : a + 200] for t in data.values() for a in range(len(t) - 199))
     found = by_id(repeated_strings.remove_repeated_strings(docs))
@@ -63,6 +64,17 @@ def test_repeated_strings(docs, texts):
         assert bytes(found[i]["kept"]) == bytes(b for b, g in zip(t, gone) if not g)
 
 
+def test_repeated_strings(docs, texts):
+    check_repeated_strings(docs, texts)
+
+
+def test_strings_repeated_at_any_distance_in_one_text(spark):
+    # Made-up text: for each period, random letters over and over.
+    letters = random.Random(1)
+    texts = {n: "".join(letters.choices("abcdefghijklmnopqrstuvwxyz", k=n)) * (3 + 200 // n) for n in range(1, 201)}
+    check_repeated_strings(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), texts)
+
+
 def test_benchmark_matches(spark, docs, texts, monkeypatch):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = {"long": texts[3], "short": "AB", "none": "!", "null": None, "part": " ".join((texts[5] or "").split()[2:20])}
