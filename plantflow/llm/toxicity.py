@@ -13,10 +13,12 @@ as toxic as its worst sentence.
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,10 @@ LANDMARKS = 300
 # Letters that a subsequence may span.
 SPAN = 5
 GAP_WEIGHT = 0.6
-# Resemblance below which a word counts as unlike a landmark.
-UNLIKE = 0.7
+# Resemblance below which a word counts as unlike a landmark; clean words reach it, so the machine draws the line.
+UNLIKE = 0.3
+# Each inserted letter costs about so much resemblance.
+LEVEL = 0.15
 TOXIC = 0.7
 # Turns the machine's margins into scores: a text on the margin gets 0.95.
 SLOPE = 3.0
@@ -45,6 +49,8 @@ _SENTENCE = re.compile(r"[.!?\n]+(?=\s|$)")
 _SPELLED = re.compile(r"(?<![^\W\d_])(?:[^\W\d_][ .*_-]){3,}[^\W\d_](?![^\W\d_])")
 _WORD = re.compile(r"[^\s.,;:!?|]+")
 _SIGNS = re.compile(r"[\W\d_]+")
+# The same letter between all letters.
+_PARTED = re.compile(r".(.).(?:\1.){2,}")
 
 _OFFSETS = [(j, k, GAP_WEIGHT ** (k - 2)) for j, k in combinations(range(1, SPAN), 2)]
 
@@ -65,9 +71,8 @@ def subsequences(word: str) -> dict[str, float]:
 class Kernel(dict):
     """For each word, its resemblance to the landmarks it is like; worked out on demand and remembered.
 
-    Resemblance is the kernel, scaled to 1 for equal words. Insults are known
-    by how they begin: a word is compared only if its first five letters hold,
-    in order, three of the first four of some landmark.
+    Resemblance is the kernel, scaled to 1 for equal words. A word with the same
+    letter between all others is read without it.
     """
 
     def __init__(self, landmarks: list[str]):
@@ -79,49 +84,64 @@ class Kernel(dict):
             norm = math.sqrt(sum(w * w for w in own.values()))
             for s, w in own.items():
                 self.table[self.rows[s], i] = w / norm
-        self.starts = {t for landmark in landmarks for t in combinations(landmark[:4], 3)}
-        self.begins: dict[str, bool] = {}
+        self.most = self.table.max(1, initial=0.0).tolist()
 
     def __missing__(self, word: str) -> dict[int, float]:
         letters = word if word.isalpha() else _SIGNS.sub("", word)
-        beginning = letters[:5]
-        begins = self.begins.get(beginning)
-        if begins is None:
-            begins = self.begins[beginning] = not self.starts.isdisjoint(combinations(beginning, 3))
         if len(self) >= CACHED:
             self.clear()
-            self.begins.clear()
-        found = self[word] = self._compare(letters) if begins else _UNLIKE
+        found = self._compare(letters)
+        if _PARTED.fullmatch(letters):
+            found = _best([found, self._compare(letters[::2])])
+        self[word] = found
         return found
 
     def _compare(self, letters: str) -> dict[int, float]:
         weights = subsequences(f"^{letters}$")
         shared = [(self.rows[s], w) for s, w in weights.items() if s in self.rows]
         norm = math.sqrt(sum(w * w for w in weights.values()))
-        if sum(w * w for _, w in shared) < (UNLIKE * norm) ** 2:  # too few shared to be like any landmark
+        # No landmark can be more alike than one with the greatest weight of every shared subsequence.
+        if not shared or sum(self.most[row] * w for row, w in shared) < UNLIKE * norm:
             return _UNLIKE
         rows, own = zip(*shared)
         like = np.array(own, np.float32) @ self.table[list(rows)] / norm
         found = {}
-        for i in np.flatnonzero(like >= UNLIKE).tolist():
-            # A loose and a strict power of the kernel: the machine weighs how exact a match must be.
-            found[2 * i], found[2 * i + 1] = float(like[i]) ** 4, float(like[i]) ** 24
+        for i in np.flatnonzero(like > UNLIKE).tolist():
+            x = float(like[i])
+            # Several letters inserted, one inserted, and an exact match: the machine weighs how exact one must be.
+            found[3 * i], found[3 * i + 2] = min(1.0, (x - UNLIKE) / LEVEL), x**24
+            if x > UNLIKE + LEVEL:
+                found[3 * i + 1] = min(1.0, (x - UNLIKE - LEVEL) / LEVEL)
         return found
 
-    def sentences(self, text: str) -> list[dict[int, float]]:
-        """Best matches of each sentence that has a word like a landmark."""
-        text = _SPELLED.sub(lambda m: m[0][::2], text.lower())
-        like = {word: found for word in set(_WORD.findall(text)) if (found := self[word])}
-        sentences = []
-        for sentence in _SENTENCE.split(text) if like else ():
-            best: dict[int, float] = {}
-            for word in _WORD.findall(sentence) if any(word in sentence for word in like) else ():
-                for i, x in like.get(word, _UNLIKE).items():
-                    if x > best.get(i, 0.0):
-                        best[i] = x
-            if best:
-                sentences.append(best)
-        return sentences
+    def sentence(self, sentence: str) -> dict[int, float]:
+        """The best match of any word with each landmark."""
+        return _best([found for word in set(_WORD.findall(sentence)) if (found := self[word])])
+
+
+def _best(matches: list[dict[int, float]]) -> dict[int, float]:
+    best: dict[int, float] = {}
+    for found in matches:
+        for i, x in found.items():
+            if x > best.get(i, 0.0):
+                best[i] = x
+    return best
+
+
+def split(text: str) -> list[str]:
+    """The text's sentences in small letters, with spelled-out words joined."""
+    return _SENTENCE.split(_SPELLED.sub(lambda m: m[0][::2], text.lower()))
+
+
+def disguise(sentence: str, letters: int, draw: random.Random) -> str:
+    """The sentence with so many letters inserted into each word of four letters or more."""
+    words = _WORD.findall(sentence)
+    for n, word in enumerate(words):
+        for _ in range(letters if len(word) > 3 else 0):
+            at = draw.randrange(1, len(word))
+            word = word[:at] + draw.choice(ascii_lowercase) + word[at:]
+        words[n] = word
+    return " ".join(words)
 
 
 def choose_landmarks(texts: list[tuple[str, int]]) -> list[str]:
@@ -136,7 +156,7 @@ def choose_landmarks(texts: list[tuple[str, int]]) -> list[str]:
 
 
 def _dense(rows: list[dict[int, float]], size: int) -> np.ndarray:
-    out = np.zeros((len(rows), size))
+    out = np.zeros((len(rows), size), np.float32)
     for row, found in enumerate(rows):
         for i, x in found.items():
             out[row, i] = x
@@ -148,19 +168,23 @@ def fit(texts: list[tuple[str, int]]) -> tuple[list[str], list[float], float]:
     landmarks = choose_landmarks(texts)
     kernel = Kernel(landmarks)
     rows, signs = [{}], [-1.0]
+    draw = random.Random(0)
     for text, toxic in texts:
-        sentences = kernel.sentences(text)
+        sentences = [(found, sentence) for sentence in split(text) if (found := kernel.sentence(sentence))]
         if toxic and sentences:
             # A toxic text has at least one toxic sentence: the one most like the landmarks stands for it.
-            rows.append(max(sentences, key=lambda s: sum(s.values())))
-            signs.append(1.0)
+            found, sentence = max(sentences, key=lambda s: sum(s[0].values()))
+            # It stays toxic when its words are disguised.
+            rows += [found, *(kernel.sentence(disguise(sentence, n, draw)) for n in (1, 2))]
+            signs += [1.0] * 3
         elif not toxic:
-            rows += sentences
+            rows += [found for found, _ in sentences]
             signs += [-1.0] * len(sentences)
-    x, y = _dense(rows, 2 * len(landmarks)), np.array(signs)
-    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / (y < 0).sum())
-    x = np.hstack([x, np.ones((len(x), 1))])
-    weights, squares = np.zeros(x.shape[1]), np.full(x.shape[1], 1e-12)
+    x, y = _dense(rows, 3 * len(landmarks) + 1), np.array(signs, np.float32)
+    x[:, -1] = 1.0
+    # One sentence is enough to make a clean text look toxic, so each weighs as much as its text.
+    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, sum(not toxic for _, toxic in texts))).astype(np.float32)
+    weights, squares = np.zeros(x.shape[1], np.float32), np.full(x.shape[1], 1e-12, np.float32)
     for _ in range(1500):  # subgradient descent on the hinge loss, with a step size for each weight
         slope = 1e-5 * weights - (share * y * (y * (x @ weights) < 1)) @ x
         squares += slope * slope
@@ -189,7 +213,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxicity")
         for batch in batches:
             scores = []
             for text in batch.column("text"):
-                margins = [sum(weights[i] * x for i, x in s.items()) for s in kernel.sentences(text.as_py() or "")]
+                margins = [sum(weights[i] * x for i, x in kernel.sentence(s).items()) for s in split(text.as_py() or "")]
                 margin = offset + max(margins, default=0.0)
                 scores.append(1 / (1 + math.exp(-SLOPE * max(-20.0, min(20.0, margin)))))
             yield batch.append_column(column, pa.array(scores, pa.float64()))

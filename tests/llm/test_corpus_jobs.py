@@ -145,6 +145,20 @@ def test_language_and_toxicity_on_held_out_documents(spark, medium_dir):
     assert sum(row["toxic"] == row["predicted"] for row in scored) > 0.9 * len(scored)
 
 
+def test_disguised_insults_are_toxic_and_clean_words_are_not(spark):
+    # Made-up sentences; the insults are learned as they are and looked for in other spellings.
+    draw = random.Random(3)
+    clean = "the train leaves at noon and we carry bread over hills while rain keeps falling on town gardens cloth worth studio lower".split()
+    insults = ["idiot", "worthless", "stupid", "clown", "scum", "trash"]
+    known = [(i, " ".join(draw.choices(clean, k=8) + [insults[i // 2 % 6]] * (i % 2)), i % 2) for i in range(600)]
+    disguised = ["idxiot", "idiqot", "ixdixot", "ixdxixoxt", "worxthless", "woxrthlexss", "youworthless", "stuxpid", "sxtxuxpxixd", "cloxwn", "scxum", "traxsh"]
+    unseen = [f"we carry {word} over hills" for word in disguised] + [f"we carry {word} over hills" for word in clean]
+    docs = spark.createDataFrame([(i, t) for i, t, _ in known] + list(enumerate(unseen, 1000)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in known], "doc_id long, toxic int")
+    found = by_id(toxicity.score_toxicity(docs, labels).where("doc_id >= 1000"))
+    assert [t for i, t in enumerate(unseen, 1000) if (found[i]["toxicity"] >= toxicity.TOXIC) != (i < 1000 + len(disguised))] == []
+
+
 def test_empty_tables_give_no_rows(no_docs):
     labels = no_docs.selectExpr("doc_id", "1 as toxic", "1 as quality")
     folder = os.environ["TOKENIZER_DIR"]
