@@ -69,8 +69,8 @@ def fingerprints(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((sums[ends] - sums[starts]) * _power(_STEP_INVERSE, len(values) + 1)[starts])
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Consecutive rows with about CHUNK_BYTES of text: first row, end row, bytes, offsets.
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Consecutive rows with about ``size`` bytes of text: first row, end row, bytes, offsets.
 
     A null text counts as empty. A longer text comes alone and whole.
     """
@@ -81,7 +81,7 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         end = min(end, len(texts))
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
@@ -105,3 +105,10 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
         step = min(reach, width - reach)
         values, reach = np.minimum(values[:-step], values[step:]), reach + step
     return values
+
+
+def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``values[start:start + length]`` for each start, one after the other, and their offsets in the result."""
+    offsets = np.zeros(len(lengths) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    return values[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)], offsets
