@@ -28,7 +28,7 @@ from plantflow.session import materialize
 SAMPLE_WORDS = 50_000
 BOX_WORDS = 8_192
 TASK_WORDS = 32_768
-# Words per box within a task, and letters compared at once.
+# Words per box within a task, and pairs of words compared at once.
 LEAF_WORDS = 32
 COMPARED = 1 << 24
 
@@ -93,14 +93,22 @@ _FOUND = pa.schema([("word", pa.string()), ("n_near", pa.int64()), ("near_n", pa
 def one_edit(short: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows of ``short`` and ``long`` that one edit apart; ``long`` has as many letters or one more."""
     size, found = short.shape[1], []
-    step = max(1, COMPARED // max(1, long.size))
+    step = max(1, COMPARED // max(1, len(long)))
+    theirs = long.T.copy()
     for start in range(0, len(short), step):
-        mine = short[start : start + step, None, :]
-        if long.shape[1] == size:
-            a, b = np.nonzero((mine != long[None]).sum(axis=2, dtype=np.int32) == 1)
+        mine = short[start : start + step].T[:, :, None].copy()
+        # Letter by letter, so that each operation runs over all pairs at once.
+        if len(theirs) == size:
+            differ = np.zeros((mine.shape[1], len(long)), np.uint8 if size < 256 else np.int32)
+            for i in range(size):
+                differ += mine[i] != theirs[i]
+            a, b = np.nonzero(differ == 1)
         else:
             # Every letter must stay or move by one; then the equal start and end must cover the shorter word.
-            a, b = np.nonzero(((mine == long[None, :, :-1]) | (mine == long[None, :, 1:])).all(axis=2))
+            fits = np.ones((mine.shape[1], len(long)), bool)
+            for i in range(size):
+                fits &= (mine[i] == theirs[i]) | (mine[i] == theirs[i + 1])
+            a, b = np.nonzero(fits)
             head = np.cumprod(short[start + a] == long[b, :-1], axis=1, dtype=np.uint8).sum(axis=1, dtype=np.int64)
             tail = np.cumprod((short[start + a] == long[b, 1:])[:, ::-1], axis=1, dtype=np.uint8).sum(axis=1, dtype=np.int64)
             whole = head + tail >= size
