@@ -31,12 +31,16 @@ from pyspark.sql import functions as F
 from plantflow.llm import textarrays as ta
 from plantflow.session import materialize
 
-# Bytes of text handled together, and n-grams a task collects before it merges them into its summary.
+# Bytes of text handled together, n-grams a task collects before it merges them into its summaries, and the
+# counters all of these may hold before they are handed on.
 BATCH_BYTES = 1 << 22
 PENDING = 1 << 22
-# Counters of one summary to aim at, and the fewest.
-COUNTERS = 1 << 16
+HELD = 1 << 23
+# Counters of one summary to aim at, and the fewest. SPARE times as many as the guarantee needs keep the amount
+# by which counts are lowered small, so that few rare phrases pass as possibly frequent.
+COUNTERS = 1 << 19
 LEAST_COUNTERS = 1 << 10
+SPARE = 20
 # Bits of the table of n-grams that may be frequent, and of one block of it.
 TABLE_BITS = 1 << 26
 BLOCK_BITS = 1 << 15
@@ -138,35 +142,44 @@ def _summarise(bits: int, counters: int, sizes: range, part: int, table: Broadca
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         new, pending = [], 0
 
+        def ranges() -> np.ndarray:
+            return np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+
         def merge() -> None:
             nonlocal keys, counts, new, pending
             found = np.concatenate([keys, *new])
             keys, counts = combine(found, np.append(counts, np.ones(len(found) - len(keys), np.int64)))
-            cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+            cuts = ranges()
             if np.diff(cuts).max() > counters:
                 parts = [cut_back(keys[a:b], counts[a:b], counters) for a, b in zip(cuts[:-1], cuts[1:])]
                 keys, counts = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
                 lowered[:] += [p[2] for p in parts]
             new, pending = [], 0
 
+        def hand_on() -> Iterator[pa.RecordBatch]:
+            nonlocal keys, counts
+            merge()
+            cuts = ranges()
+            for i in np.flatnonzero((np.diff(cuts) > 0) | (lowered > 0)):
+                columns = {
+                    "summary": pa.array([i], pa.int32()),
+                    "lowered": pa.array([lowered[i]], pa.int64()),
+                    "keys": pa.array([keys[cuts[i] : cuts[i + 1]].view(np.int64)], pa.list_(pa.int64())),
+                    "counts": pa.array([counts[cuts[i] : cuts[i + 1]]], pa.list_(pa.int64())),
+                }
+                yield pa.RecordBatch.from_pydict(columns)
+            keys, counts = keys[:0], counts[:0]
+            lowered[:] = 0
+
         for batch in _text_batches(batches):
             for _, _, found in batch.possible(sizes, part, table.value):
                 new.append(found)
                 pending += len(found)
             if pending > PENDING:
                 merge()
-        merge()
-        cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-        for i in np.flatnonzero((np.diff(cuts) > 0) | (lowered > 0)):
-            part_keys, part_counts = keys[cuts[i] : cuts[i + 1]], counts[cuts[i] : cuts[i + 1]]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "summary": pa.array([i], pa.int32()),
-                    "lowered": pa.array([lowered[i]], pa.int64()),
-                    "keys": pa.array([part_keys.view(np.int64)], pa.list_(pa.int64())),
-                    "counts": pa.array([part_counts], pa.list_(pa.int64())),
-                }
-            )
+                if len(keys) > HELD:
+                    yield from hand_on()
+        yield from hand_on()
 
     return summarise
 
@@ -203,12 +216,12 @@ def possibly_frequent(docs: DataFrame, sizes: range, part: int, table: Broadcast
     """Fingerprints (``key``) of all n-grams with ``threshold`` occurrences or more, and of few others.
 
     ``mass`` bounds the number of occurrences. Fingerprints are dealt evenly
-    over the summaries, so twice the even share of counters suffices; should
-    counts have been lowered too far all the same, the summaries are made again
-    with more counters.
+    over the summaries, so SPARE times the even share of counters suffices;
+    should counts have been lowered too far all the same, the summaries are made
+    again with more counters.
     """
-    bits = max(6, (2 * mass // (threshold * COUNTERS)).bit_length())
-    counters = max(LEAST_COUNTERS, 2 * mass // (threshold << bits) + 1)
+    bits = max(6, (SPARE * mass // (threshold * COUNTERS)).bit_length())
+    counters = max(LEAST_COUNTERS, SPARE * mass // (threshold << bits) + 1)
     while True:
         summaries = docs.mapInArrow(_summarise(bits, counters, sizes, part, table), "summary int, lowered long, keys array<long>, counts array<long>")
         merged = summaries.repartition("summary").sortWithinPartitions("summary")

@@ -52,7 +52,7 @@ def test_every_frequent_phrase_is_found(mixed, threshold, longest, per_language)
 def test_few_counters_lose_nothing(mixed, monkeypatch):
     """Summaries that must drop counts, and start again with more counters, find the same phrases."""
     rows, frame = mixed
-    for name, value in {"LEAST_COUNTERS": 4, "COUNTERS": 4, "PENDING": 100, "BATCH_BYTES": 2000}.items():
+    for name, value in {"LEAST_COUNTERS": 4, "COUNTERS": 4, "SPARE": 1, "PENDING": 100, "HELD": 300, "BATCH_BYTES": 2000}.items():
         monkeypatch.setattr(collocations, name, value)
     found = collocations.collocations(frame, 3, 4, 2000).collect()
     assert sorted(map(tuple, found)) == every_count([r[:2] for r in rows], 3, 4, 2000)
