@@ -1,13 +1,12 @@
 """Equipment kinds: one declaration per kind of plant unit.
 
 Every schema the library needs for a kind -- the reading on the wire, the
-reading as stored, the Avro record, the table DDL -- is derived from the
+reading as stored, the table DDL -- is derived from the
 single declaration here, so that adding a kind means adding one `Kind`.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -20,7 +19,6 @@ class Measure:
     name: str
     low: float
     high: float
-    doc: str
 
 
 @dataclass(frozen=True)
@@ -33,7 +31,6 @@ class Kind:
 
     name: str
     record: str
-    namespace: str
     topic: str
     table: str
     messages_table: str
@@ -70,16 +67,6 @@ class Kind:
     def stored_columns(self) -> list[str]:
         return ["uuid", "timestamp", *self.measure_names]
 
-    def avro_schema_json(self) -> str:
-        """The Avro record schema, for Spark's ``from_avro``/``to_avro`` when present."""
-        fields = [
-            {"name": "uuid", "type": "string", "doc": "Unique identifier for the unit"},
-            {"name": "timestamp", "type": "long", "doc": "Unix timestamp in milliseconds"},
-        ] + [{"name": m.name, "type": "float", "doc": m.doc} for m in self.measures]
-        return json.dumps(
-            {"type": "record", "name": self.record, "namespace": self.namespace, "fields": fields}
-        )
-
     def table_ddl(self, qualified_name: str, location: str | None = None) -> str:
         """``CREATE TABLE IF NOT EXISTS`` for the keyed table, partitioned by UTC day.
 
@@ -102,17 +89,16 @@ class Kind:
 HEAT_EXCHANGER = Kind(
     name="hx",
     record="HeatExchangerData",
-    namespace="com.process.simulator",
     topic="hx-topic",
     table="heat_exchanger_data",
     messages_table="hx_messages",
     measures=(
-        Measure("tc_in", 0.0, 100.0, "Coolant temperature in (°C)"),
-        Measure("tc_out", 0.0, 100.0, "Coolant temperature out (°C)"),
-        Measure("th_in", 0.0, 100.0, "Hot fluid temperature in (°C)"),
-        Measure("th_out", 0.0, 100.0, "Hot fluid temperature out (°C)"),
-        Measure("flow_rate", 0.0, 10.0, "Flow rate in m^3/h"),
-        Measure("pressure_drop", 0.0, 5.0, "Pressure drop in bar"),
+        Measure("tc_in", 0.0, 100.0),
+        Measure("tc_out", 0.0, 100.0),
+        Measure("th_in", 0.0, 100.0),
+        Measure("th_out", 0.0, 100.0),
+        Measure("flow_rate", 0.0, 10.0),
+        Measure("pressure_drop", 0.0, 5.0),
     ),
 )
 
@@ -122,16 +108,15 @@ HEAT_EXCHANGER = Kind(
 DISTILLATION = Kind(
     name="distillation",
     record="DistillationColumnData",
-    namespace="com.process.simulator",
     topic="distillation-topic",
     table="distillation_column_data",
     messages_table="distillation_messages",
     measures=(
-        Measure("temperature", 0.0, 200.0, "Column temperature in degrees Celsius"),
-        Measure("pressure", 0.0, 10.0, "Column pressure in bar"),
-        Measure("reflux_ratio", 0.0, 1.0, "Reflux ratio (dimensionless)"),
-        Measure("bottom_flow_rate", 0.0, 100.0, "Bottom product flow rate in m^3/h"),
-        Measure("top_flow_rate", 0.0, 100.0, "Top product flow rate in m^3/h"),
+        Measure("temperature", 0.0, 200.0),
+        Measure("pressure", 0.0, 10.0),
+        Measure("reflux_ratio", 0.0, 1.0),
+        Measure("bottom_flow_rate", 0.0, 100.0),
+        Measure("top_flow_rate", 0.0, 100.0),
     ),
 )
 

@@ -15,8 +15,11 @@ HOUR_MS = 3_600_000
 
 
 def floor_to(ts, width_ms: int):
-    """A Unix-ms time floored to a multiple of ``width_ms`` (toward negative infinity), exactly."""
-    return ts - F.pmod(ts, F.lit(width_ms).cast("bigint"))
+    """A Unix-ms time floored to a multiple of ``width_ms`` (toward negative infinity), exactly.
+
+    A time so far in the past that no 64-bit multiple lies before it gets the least number.
+    """
+    return F.coalesce(F.try_subtract(ts, F.pmod(ts, F.lit(width_ms).cast("bigint"))), F.when(ts < 0, F.lit(-(2**63))))
 
 
 def minute_rollup(rows: DataFrame, kind: Kind) -> DataFrame:

@@ -20,20 +20,24 @@ from plantflow.sources.topics import message_keys as _message_keys
 
 # --- decode ---------------------------------------------------------------
 
-def decode_topic(spark: SparkSession, tables_dir: str, kind: Kind) -> DataFrame:
-    """Every message as a flat typed reading with its position; an unreadable payload fails the job."""
-    decoded = readings.decode(Plant(spark, tables_dir).messages(kind), kind, on_unreadable="fail")
+def decode_topic(spark: SparkSession, tables_dir: str, kind: Kind, strict: bool = False) -> DataFrame:
+    """Every message as a flat typed reading with its position.
+
+    A null or unreadable payload gives null reading columns; with ``strict``
+    an unreadable one fails the job instead.
+    """
+    decoded = readings.decode(Plant(spark, tables_dir).messages(kind), kind, on_unreadable="fail" if strict else "null")
     return decoded.select("partition", "offset", "key", "uuid", "timestamp", *kind.measure_names)
 
 
-def hx_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hx_decode(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Decode every heat-exchanger message into a flat reading, keeping its position."""
-    return decode_topic(spark, tables_dir, HEAT_EXCHANGER)
+    return decode_topic(spark, tables_dir, HEAT_EXCHANGER, strict)
 
 
-def distillation_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distillation_decode(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
     """Decode every distillation message into a flat reading, keeping its position."""
-    return decode_topic(spark, tables_dir, DISTILLATION)
+    return decode_topic(spark, tables_dir, DISTILLATION, strict)
 
 
 def message_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,10 +7,11 @@ alone -- then appends what is left. Every message gets exactly one outcome:
 ``null_payload``, ``unreadable``, ``null_field``, ``repeat``,
 ``already_stored`` or ``stored``.
 
-Outcomes are computed against the table as it was before the load, whose
-keys are matched and written out before anything is appended, so the audit
-never sees the load's own rows, and a replayed batch only finds its keys
-already stored.
+What a load decides about its batch -- the chosen readings and which of their
+keys were stored before -- is written out before anything is appended. The audit
+therefore never sees the load's own rows, and a batch that is replayed after a
+stop takes up the saved decision: it appends what is still missing and reports
+the same outcomes.
 One writer per table is assumed.
 """
 
@@ -21,8 +22,7 @@ import uuid as _uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.kinds import DISTILLATION, HEAT_EXCHANGER, KINDS, TEXT_TOPIC, Kind
@@ -30,8 +30,8 @@ from plantflow.operators import keyed, readings
 from plantflow.operators.readings import OUTCOMES, STORED
 from plantflow.plans.ingest import encode_rows
 from plantflow.plans.plant import Plant
-from plantflow.session import ensure_checkpoint_dir, materialize, new_workspace
-from plantflow.sources.tables import ReadingTable, open_copy
+from plantflow.session import ensure_checkpoint_dir, materialize, new_workspace, read_if_present
+from plantflow.sources.tables import ReadingTable, snapshot_path
 from plantflow.sources.topics import TopicDump, publish_to_dump
 
 log = logging.getLogger("plantflow")
@@ -54,31 +54,27 @@ class LoadResult:
 
     @property
     def outcomes(self) -> DataFrame:
-        """One row per message: partition, offset and its outcome."""
+        """One row per message: its position and times, the reading's key and its outcome."""
+        details = ["topic", "partition", "offset", "broker_time", "uuid", "timestamp"]
         picked = self.chosen.select(
             *keyed.KEY, F.col("partition").alias("_p"), F.col("offset").alias("_o"), "stored_before"
         )
         first = (F.col("partition") == F.col("_p")) & (F.col("offset") == F.col("_o"))
         valid = self.classified.where(F.col("reject").isNull())
         valid_outcome = valid.join(picked, keyed.KEY).select(
-            "partition",
-            "offset",
+            *details,
             F.when(first & F.col("stored_before"), F.lit(readings.ALREADY_STORED))
             .when(first, F.lit(STORED))
             .otherwise(F.lit(readings.REPEAT))
             .alias("outcome"),
         )
-        rejects = self.classified.where(F.col("reject").isNotNull()).select(
-            "partition", "offset", F.col("reject").alias("outcome")
-        )
+        rejects = self.classified.where(F.col("reject").isNotNull()).select(*details, F.col("reject").alias("outcome"))
         return rejects.unionByName(valid_outcome)
 
     @property
     def rejected(self) -> DataFrame:
-        """Messages not stored, with the reason: partition, offset, reason."""
-        return self.outcomes.where(F.col("outcome") != STORED).select(
-            "partition", "offset", F.col("outcome").alias("reason")
-        )
+        """Messages not stored, with the reason."""
+        return self.outcomes.where(F.col("outcome") != STORED).withColumnRenamed("outcome", "reason")
 
     def release(self) -> None:
         """Drop the cached decoded batch; later views recompute it from the messages."""
@@ -115,32 +111,43 @@ class LoadResult:
         )
 
 
+def _decided(spark: SparkSession, folder: str) -> int | None:
+    """The batch whose decision ``folder`` holds in full, if any."""
+    saved = read_if_present(spark, f"{folder}/decided", "id BIGINT")
+    row = saved.first() if saved is not None else None
+    return row.id if row else None
+
+
 def classify_batch(
-    spark: SparkSession, messages: DataFrame, table: ReadingTable, scratch: str | None = None
+    spark: SparkSession, messages: DataFrame, table: ReadingTable, folder: str
 ) -> tuple[DataFrame, DataFrame]:
-    """(decoded batch with ``reject``, chosen readings with ``stored_before``).
+    """Decode a batch and write its chosen readings, and which of their keys are stored, to ``folder``.
 
-    The chosen readings are written as a table in the shared folder before
-    returning, so they stay fixed when the table changes later. The decoded
-    batch is cached for the passes over it; lost blocks are recomputed.
+    Returns the decoded batch with ``reject``, cached for the passes over it
+    (lost blocks are recomputed), and the chosen readings with
+    ``stored_before``. Stored keys are matched from the batch's side: a small
+    batch is broadcast, and the stored days are read without a shuffle.
     """
-    ensure_checkpoint_dir(spark)
     kind = table.kind
-    classified = readings.classify(readings.decode(messages, kind), kind).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = _classified(messages, kind)
     valid = classified.where(F.col("reject").isNull()).select(
         "uuid", "timestamp", *readings.widen(kind), *keyed.ARRIVAL
     )
-    days = keyed.batch_days(valid)
-    chosen = keyed.earliest_arrival(valid, kind.measure_names)
-    stored_keys = table.read_days(spark, days).select(*keyed.KEY).distinct().withColumn("_stored", F.lit(True))
-    flagged = materialize(
-        chosen.join(stored_keys, keyed.KEY, "left")
-        .withColumn("stored_before", F.coalesce(F.col("_stored"), F.lit(False)))
-        .drop("_stored"),
-        f"{kind.name}-chosen",
-        path=f"{scratch}/chosen" if scratch else None,
-    )
-    return classified, flagged
+    chosen = materialize(keyed.earliest_arrival(valid, kind.measure_names), "chosen", path=f"{folder}/chosen")
+    stored = table.read_days(spark, keyed.batch_days(chosen)).select(*keyed.KEY)
+    known = stored.join(chosen.select(*keyed.KEY), keyed.KEY, "left_semi").distinct()
+    materialize(known, "known", path=f"{folder}/known")
+    return classified, _saved_decision(spark, kind, folder)
+
+
+def _classified(messages: DataFrame, kind: Kind) -> DataFrame:
+    return readings.classify(readings.decode(messages, kind), kind).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _saved_decision(spark: SparkSession, kind: Kind, folder: str) -> DataFrame:
+    chosen, known = (spark.read.parquet(f"{folder}/{part}") for part in ("chosen", "known"))
+    flagged = chosen.join(known.withColumn("_stored", F.lit(True)), keyed.KEY, "left")
+    return flagged.withColumn("stored_before", F.coalesce(F.col("_stored"), F.lit(False))).drop("_stored")
 
 
 def load_messages(
@@ -149,28 +156,42 @@ def load_messages(
     table: ReadingTable,
     strict: bool = False,
     scratch: str | None = None,
+    batch_id: int | None = None,
 ) -> LoadResult:
     """Load a batch of messages into ``table`` under its key and NOT NULL rules.
 
     In ``strict`` mode any rejected message raises ``LoadRejected`` before
-    anything is written. ``scratch`` is a folder for the batch's working
-    table; repeated loads (micro-batches) that share it overwrite it.
+    anything is written. ``scratch`` is a folder for the batch's decision;
+    repeated loads (micro-batches) that share it overwrite it. With a
+    ``batch_id``, a batch that ``scratch`` has a decision for is being
+    replayed: only readings that did not reach the table are appended.
     """
+    ensure_checkpoint_dir(spark)
     table.create_if_absent(spark)
-    classified, chosen = classify_batch(spark, messages, table, scratch)
+    folder = scratch or new_workspace(spark, f"{table.kind.name}-decision")
+    replayed = batch_id is not None and _decided(spark, folder) == batch_id
+    if replayed:
+        classified, chosen = _classified(messages, table.kind), _saved_decision(spark, table.kind, folder)
+    else:
+        classified, chosen = classify_batch(spark, messages, table, folder)
     result = LoadResult(table, classified, chosen)
     if strict and result.rejected.limit(1).count() > 0:
         raise LoadRejected(f"{result.rejected.count()} messages rejected; nothing written to {table.name}")
-    table.append(chosen.where(~F.col("stored_before")).select(*table.kind.stored_columns))
+    if batch_id is not None and not replayed:
+        spark.range(batch_id, batch_id + 1).write.mode("overwrite").parquet(f"{folder}/decided")
+    fresh = chosen.where(~F.col("stored_before")).select(*table.kind.stored_columns)
+    if replayed:
+        fresh = keyed.exclude_stored(fresh, table.read_own_days(spark, keyed.batch_days(fresh)))
+    table.append(fresh)
     return result
 
 
 def upsert_messages(spark: SparkSession, messages: DataFrame, table: ReadingTable) -> tuple[DataFrame, DataFrame]:
     """Merge a batch into ``table`` so each key holds its latest valid reading.
 
-    Only the day partitions the batch touches are rewritten: their stored
-    rows without a new reading, plus the latest reading of every key in the
-    batch (latest arrival: greatest broker time, then partition, offset).
+    Only the table's own day partitions that the batch touches are rewritten:
+    their rows without a new reading, plus the latest reading of every key in
+    the batch (latest arrival: greatest broker time, then partition, offset).
     Returns (rejected messages with reason, merged rows written).
     """
     ensure_checkpoint_dir(spark)
@@ -184,7 +205,7 @@ def upsert_messages(spark: SparkSession, messages: DataFrame, table: ReadingTabl
         keyed.latest_arrival(valid, kind.measure_names).select(*kind.stored_columns), f"{kind.name}-latest"
     )
     days = keyed.batch_days(latest)
-    current = table.read_days(spark, days)
+    current = table.read_own_days(spark, days)
     merged = materialize(keyed.exclude_stored(current, latest).unionByName(latest), f"{kind.name}-merged")
     table.overwrite_days(merged)
     rejected = classified.where(F.col("reject").isNotNull()).select(
@@ -199,17 +220,19 @@ def _database() -> str:
     return f"plant_{_uuid.uuid4().hex[:12]}"
 
 
-def working_copy(spark: SparkSession, tables_dir: str, kind: Kind, label: str) -> ReadingTable:
-    """A writable copy of a kind's stored table, in a fresh workspace."""
+def working_table(spark: SparkSession, tables_dir: str, kind: Kind, label: str, overlay: bool = False) -> ReadingTable:
+    """A writable table, in a fresh workspace, that stands on a kind's stored readings without copying them."""
     workspace = new_workspace(spark, label)
     database = _database()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{workspace}/catalog'")
-    return open_copy(spark, tables_dir, kind, database, workspace)
+    table = ReadingTable(kind, database, f"{workspace}/{kind.table}", snapshot_path(tables_dir, kind), overlay)
+    table.create_if_absent(spark)
+    return table
 
 
 def table_load(spark: SparkSession, tables_dir: str, kind: Kind, strict: bool = False) -> LoadResult:
-    """Load all of a kind's topic dump into a working copy of its stored table."""
-    table = working_copy(spark, tables_dir, kind, f"{kind.name}-load")
+    """Load all of a kind's topic dump beside its stored readings."""
+    table = working_table(spark, tables_dir, kind, f"{kind.name}-load")
     return load_messages(spark, Plant(spark, tables_dir).messages(kind), table, strict=strict)
 
 
@@ -245,7 +268,7 @@ def distillation_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_upsert(spark: SparkSession, tables_dir: str, kind: Kind) -> DataFrame:
-    table = working_copy(spark, tables_dir, kind, f"{kind.name}-upsert")
+    table = working_table(spark, tables_dir, kind, f"{kind.name}-upsert", overlay=True)
     upsert_messages(spark, Plant(spark, tables_dir).messages(kind), table)
     return table.read(spark)
 
@@ -266,11 +289,7 @@ def register_existing_tables(spark: SparkSession, tables_dir: str, database: str
     found = []
     for k in KINDS:
         path = f"{tables_dir.rstrip('/')}/{k.table}.parquet"
-        try:
-            spark.read.parquet(path).schema
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        if read_if_present(spark, path, "uuid STRING") is None:
             continue
         spark.catalog.createTable(f"{database}.{k.table}", path=path, source="parquet")
         found.append(k.table)
@@ -285,8 +304,7 @@ def table_create(spark: SparkSession, tables_dir: str, kind: Kind) -> tuple[bool
     register_existing_tables(spark, tables_dir, database)
     table = ReadingTable(kind, database, f"{workspace}/{kind.table}")
     created = table.create_if_absent(spark)
-    state = "has been created" if created else "already exists"
-    log.info('Table "%s" %s.', kind.table, state)
+    log.info("%s: %s", kind.table, "new, empty" if created else "kept as found")
     return created, spark.table(table.name).select(*kind.stored_columns)
 
 
@@ -306,33 +324,41 @@ def distillation_table_create(spark: SparkSession, tables_dir: str) -> DataFrame
 PRODUCER_KEY = b"key"
 
 
-def publish_table(spark: SparkSession, tables_dir: str, kind: Kind) -> tuple[DataFrame, DataFrame]:
+class PublishFailed(Exception):
+    """Raised after a publish when some rows could not become messages."""
+
+
+def publish_table(spark: SparkSession, tables_dir: str, kind: Kind) -> DataFrame:
     """Encode every stored row and publish it to the kind's topic, in a fresh topic folder.
 
-    Returns (published messages, rows that could not be encoded).
+    Rows that cannot be encoded, for lack of an id or a time, are counted as
+    the others are sent, and reported by ``PublishFailed``.
     """
-    encoded = encode_rows(Plant(spark, tables_dir).stored(kind), kind).withColumn("key", F.lit(PRODUCER_KEY))
-    target = TopicDump(new_workspace(spark, f"{kind.topic}"), kind.topic)
-    published = publish_to_dump(spark, encoded.where(F.col("value").isNotNull()).select("key", "value"), target)
-    failed = encoded.where(F.col("value").isNull()).select("uuid", "timestamp")
-    return published.select("topic", "key", "value"), failed
+    encoded = encode_rows(Plant(spark, tables_dir).stored(kind), kind)
+    failed = Observation("publish")
+    encoded = encoded.observe(failed, F.count_if(F.col("value").isNull()).alias("rows"))
+    messages = encoded.where(F.col("value").isNotNull()).select(F.lit(PRODUCER_KEY).alias("key"), "value")
+    published = publish_to_dump(messages, TopicDump(new_workspace(spark, kind.topic), kind.topic))
+    if failed.get["rows"]:
+        raise PublishFailed(f"{failed.get['rows']} rows of {kind.table} were not published to {kind.topic}")
+    return published
 
 
 def hx_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every heat_exchanger_data row as an Avro message on hx-topic."""
-    return publish_table(spark, tables_dir, HEAT_EXCHANGER)[0]
+    return publish_table(spark, tables_dir, HEAT_EXCHANGER)
 
 
 def distillation_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distillation_column_data row as an Avro message on distillation-topic."""
-    return publish_table(spark, tables_dir, DISTILLATION)[0]
+    return publish_table(spark, tables_dir, DISTILLATION)
 
 
 def topic_publish(spark: SparkSession, tables_dir: str, target_topic: str = f"{TEXT_TOPIC}-mirror") -> DataFrame:
     """Copy every text-topic message, key and payload byte for byte, to ``target_topic``."""
     source = Plant(spark, tables_dir).text_messages().select("key", "value")
     target = TopicDump(new_workspace(spark, target_topic), target_topic)
-    return publish_to_dump(spark, source, target).select("topic", "key", "value")
+    return publish_to_dump(source, target)
 
 
 # --- reference SQL (DuckDB, tables registered as views under their names) ------

@@ -15,6 +15,7 @@ from plantflow.kinds import KINDS, TEXT_TOPIC
 from plantflow.operators import readings
 from plantflow.operators.joins import lookup
 from plantflow.plans.plant import Plant
+from plantflow.session import materialize
 from plantflow.sources.topics import ENVELOPE_COLUMNS, replay_from_positions, saved_positions
 
 # A reading that reaches the broker more than this after its own time is late.
@@ -65,7 +66,7 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     partition (a broadcast table, one row per group and partition, after a
     size check) and aggregated per group and partition, partially before
     the shuffle. Both the end offsets and the unread counts come from that
-    one small aggregate.
+    one small aggregate, which is written out so that it is computed once.
     """
     plant = Plant(spark, tables_dir)
     latest = (
@@ -75,13 +76,14 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("group_id", "topic", "partition", F.col("latest.committed_offset").alias("committed_offset"))
     )
     msgs = plant.all_messages().select("topic", "partition", "offset")
-    per_group = (
+    per_group = materialize(
         msgs.join(lookup(latest), ["topic", "partition"], "left")
         .groupBy("topic", "partition", "group_id")
         .agg(
             F.max("offset").alias("_last"),
             F.count_if(F.col("offset") >= F.col("committed_offset")).alias("unread"),
-        )
+        ),
+        "consumer-lag",
     )
     ends = per_group.groupBy("topic", "partition").agg((F.max("_last") + 1).alias("end_offset"))
     unread = per_group.where(F.col("group_id").isNotNull()).select("group_id", "topic", "partition", "unread")
@@ -114,9 +116,12 @@ def topic_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per topic and unit: how long readings take to reach the broker, late and early counts."""
+    """Per topic and unit: how long readings take to reach the broker, late and early counts.
+
+    A lag too long for a 64-bit number, from a clock far in the past, counts as the longest one.
+    """
     valid = _valid_all_topics(Plant(spark, tables_dir))
-    lag = broker_millis(F.col("broker_time")) - F.col("timestamp")
+    lag = F.coalesce(F.try_subtract(broker_millis(F.col("broker_time")), F.col("timestamp")), F.lit(2**63 - 1))
     return (
         valid.select("topic", "uuid", lag.alias("lag"))
         .groupBy("topic", "uuid")
@@ -222,8 +227,6 @@ def consume_and_commit(
     position (its last handled offset plus one) is appended to
     ``commit_log``, in the columns of ``consumer_offsets``.
     """
-    from plantflow.session import materialize
-
     unread = replay_from_positions(messages, saved_positions(commits, group_id, topic))
     consumed = materialize(
         unread.select(

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid as _uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings a deployment should carry: adaptive execution re-plans joins and
@@ -70,6 +71,16 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{_uuid.uuid4().hex[:12]}"
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str):
+    """The Parquet table at ``path``, or None where no such path exists; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def materialize(df, label: str, path: str | None = None):
     """Write ``df`` as a Parquet table in a shared folder and read it back.
 

@@ -15,16 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantflow.kinds import Kind
-from plantflow.operators.keyed import day_of
+from plantflow.operators.keyed import day_of, exclude_stored
+from plantflow.session import read_if_present
 
 
 @dataclass(frozen=True)
 class ReadingTable:
-    """A kind's keyed table, by catalog name and storage folder."""
+    """A kind's keyed table, by catalog name and storage folder.
+
+    A table may stand on a ``base``: Parquet files of earlier readings that are
+    only ever read. Loads then write nothing but new rows. With ``overlay``,
+    for merges that change stored readings, the table's own rows hide those of
+    the base that have the same key.
+    """
 
     kind: Kind
     database: str
     location: str
+    base: str | None = None
+    overlay: bool = False
 
     @property
     def name(self) -> str:
@@ -36,63 +45,61 @@ class ReadingTable:
     def create_if_absent(self, spark: SparkSession) -> bool:
         """Create the table when no table of its name exists; True when created.
 
-        An existing table is left as it is; its columns are not compared.
+        An existing table is left as it is; its columns are not compared. Rows
+        that an earlier session left in the folder belong to the new table.
         """
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
         if self.exists(spark):
             return False
         spark.sql(self.kind.table_ddl(self.name, self.location))
+        if read_if_present(spark, self.location, "day BIGINT") is not None:
+            spark.catalog.recoverPartitions(self.name)
         return True
 
+    def _with_base(self, spark: SparkSession, own: DataFrame, days: list[int] | None = None) -> DataFrame:
+        if not self.base:
+            return own
+        older = spark.read.schema(self.kind.stored_schema).parquet(self.base)
+        if days is not None:
+            older = older.where(day_of(F.col("timestamp")).isin(days))
+        return (exclude_stored(older, own) if self.overlay else older).unionByName(own)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored readings, without the hidden day column."""
-        return spark.table(self.name).select(*self.kind.stored_columns)
+        return self._with_base(spark, spark.table(self.name).select(*self.kind.stored_columns))
 
-    def read_days(self, spark: SparkSession, days: list[int] | None) -> DataFrame:
-        """Stored readings of the given days only (all days for None)."""
+    def read_own_days(self, spark: SparkSession, days: list[int] | None) -> DataFrame:
+        """Readings of the given days (all days for None) that the table holds itself."""
         t = spark.table(self.name)
         if days is not None:
             t = t.where(F.col("day").isin(days)) if days else t.where(F.lit(False))
         return t.select(*self.kind.stored_columns)
 
-    def append(self, rows: DataFrame) -> None:
-        """Append readings in the stored shape; the day partition is derived."""
-        out = rows.select(
-            F.col("uuid").cast("string"),
-            F.col("timestamp").cast("bigint"),
-            *[F.col(m).cast("double") for m in self.kind.measure_names],
-            day_of(F.col("timestamp")).alias("day"),
-        )
-        out.write.insertInto(self.name)
+    def read_days(self, spark: SparkSession, days: list[int] | None) -> DataFrame:
+        """Stored readings of the given days only (all days for None)."""
+        return self._with_base(spark, self.read_own_days(spark, days), days)
 
-    def overwrite_days(self, rows: DataFrame) -> None:
-        """Replace the day partitions present in ``rows`` and leave the others."""
-        out = rows.select(
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        return rows.select(
             F.col("uuid").cast("string"),
             F.col("timestamp").cast("bigint"),
             *[F.col(m).cast("double") for m in self.kind.measure_names],
             day_of(F.col("timestamp")).alias("day"),
         )
-        spark = rows.sparkSession
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            out.write.insertInto(self.name, overwrite=True)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
+    def append(self, rows: DataFrame) -> None:
+        """Append readings in the stored shape; the day partition is derived."""
+        self._by_day(rows).write.insertInto(self.name)
 
-def stored_table_snapshot(spark: SparkSession, tables_dir: str, kind: Kind) -> DataFrame:
-    """Read a kind's stored readings from a folder of Parquet table files."""
-    return spark.read.schema(kind.stored_schema).parquet(f"{tables_dir.rstrip('/')}/{kind.table}.parquet")
+    def overwrite_days(self, rows: DataFrame) -> None:
+        """Replace the table's own day partitions present in ``rows`` and leave the others."""
+        self._by_day(rows).write.option("partitionOverwriteMode", "dynamic").insertInto(self.name, overwrite=True)
 
 
-def open_copy(spark: SparkSession, tables_dir: str, kind: Kind, database: str, location: str) -> ReadingTable:
-    """A writable table holding the rows of the snapshot in ``tables_dir``.
+def snapshot_path(tables_dir: str, kind: Kind) -> str:
+    return f"{tables_dir.rstrip('/')}/{kind.table}.parquet"
 
-    Loads write into this copy, so that the snapshot itself stays read-only.
-    """
-    table = ReadingTable(kind, database, f"{location.rstrip('/')}/{kind.table}")
-    table.create_if_absent(spark)
-    table.append(stored_table_snapshot(spark, tables_dir, kind))
-    return table
+
+def stored_table_snapshot(spark: SparkSession, tables_dir: str, kind: Kind) -> DataFrame:
+    """Read a kind's stored readings from a folder of Parquet table files."""
+    return spark.read.schema(kind.stored_schema).parquet(snapshot_path(tables_dir, kind))

@@ -18,11 +18,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plantflow.kinds import ENVELOPE_SCHEMA
 
@@ -140,82 +137,15 @@ def replay_from_positions(messages: DataFrame, positions: DataFrame) -> DataFram
     return joined.where(keep).select(*ENVELOPE_COLUMNS)
 
 
-def _numbering(stamp_partition: str):
-    """mapInArrow function: number each task's rows per topic partition, in order."""
-
-    def number(batches):
-        from pyspark import TaskContext
-
-        split = TaskContext.get().partitionId()
-        counters: dict[int, int] = {}
-        for batch in batches:
-            parts = batch.column(stamp_partition).to_numpy(zero_copy_only=False)
-            index = np.empty(len(parts), dtype=np.int64)
-            for p in np.unique(parts):
-                rows = parts == p
-                start = counters.get(int(p), 0)
-                index[rows] = start + np.arange(int(rows.sum()), dtype=np.int64)
-                counters[int(p)] = start + int(rows.sum())
-            yield batch.append_column("_split", pa.array(np.full(len(parts), split, np.int32))).append_column(
-                "_index", pa.array(index)
-            )
-
-    return number
-
-
-def publish_to_dump(
-    spark: SparkSession,
-    messages: DataFrame,
-    target: TopicDump,
-    partitions: int = 6,
-) -> DataFrame:
-    """Append ``key``/``value`` rows to a file-backed topic; returns the new messages.
-
-    A message's partition comes from a hash of its key (a null key spreads by
-    task), and offsets continue each partition's log without a shuffle: every
-    task numbers its own rows per partition, and a tiny table of per-task
-    counts (tasks x partitions rows) turns those into log offsets. The rows
-    are written to the shared folder first, so both passes see the same rows
-    even if an executor is lost. One writer per topic is assumed, as with any log.
+def publish_to_dump(messages: DataFrame, target: TopicDump) -> DataFrame:
+    """Append ``key``/``value`` rows to a file-backed topic; returns all of the topic's messages.
+
+    Partitions, offsets and times are a broker's to give, so they stay null
+    here.
     """
-    from plantflow.session import materialize
-    keyed = F.xxhash64(F.col("key"))
-    staged = messages.select(
-        "key",
-        "value",
-        F.when(F.col("key").isNotNull(), F.pmod(keyed, F.lit(partitions)))
-        .otherwise(F.pmod(F.spark_partition_id(), F.lit(partitions)))
-        .cast("int")
-        .alias("partition"),
-    )
-    staged = materialize(staged, f"{target.topic}-staged")
-    numbered_schema = T.StructType(
-        staged.schema.fields
-        + [T.StructField("_split", T.IntegerType()), T.StructField("_index", T.LongType())]
-    )
-    numbered = staged.mapInArrow(_numbering("partition"), numbered_schema)
-    counts = numbered.groupBy("_split", "partition").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("partition").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    bases = counts.select("_split", "partition", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
-    try:
-        existing = target.read(spark).groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
-        existing.schema  # resolves the folder now; an absent topic starts empty
-    except Exception:
-        existing = spark.createDataFrame([], "partition INT, _end BIGINT")
-    bases = bases.join(existing, "partition", "left")
-    # tasks x partitions rows: bounded by the input's split count, so broadcast.
-    out = numbered.join(F.broadcast(bases), ["_split", "partition"]).select(
-        "key",
-        "value",
-        F.lit(target.topic).alias("topic"),
-        "partition",
-        (F.coalesce(F.col("_end"), F.lit(0)) + F.col("_base") + F.col("_index")).alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    )
-    out = materialize(out, f"{target.topic}-batch")
-    out.write.mode("append").parquet(target.folder)
-    return out
+    sent = messages.select(F.lit(target.topic).alias("topic"), "key", "value")
+    sent.write.mode("append").parquet(target.folder)
+    return messages.sparkSession.read.schema(sent.schema).parquet(target.folder)
 
 
 def publish_to_kafka(messages: DataFrame, target: KafkaTopic) -> None:

@@ -18,6 +18,10 @@ from plantflow.session import new_workspace
 from plantflow.streaming.runner import run_together, start_file_sink
 
 
+# The start of year 1, before which timestamps have no calendar date.
+EARLIEST_MS = -62_135_596_800_000
+
+
 def latest_per_unit(valid: DataFrame, kind: Kind) -> DataFrame:
     """Per unit, the reading with the greatest payload time; ties go to the latest arrival."""
     pick = F.max(F.struct("timestamp", *keyed.ARRIVAL, *kind.measure_names)).alias("_latest")
@@ -66,14 +70,17 @@ def minute_rollup_stream(valid: DataFrame, kind: Kind, lateness: str = "10 minut
     """Per unit and event-time minute: readings, NaN readings and means of NaN-free readings.
 
     Readings whose minute the watermark (max reading time seen minus
-    ``lateness``) has already passed are dropped.
+    ``lateness``) has already passed are dropped. A reading from a clock that
+    runs further ahead of the broker than ``lateness`` counts in the minute of
+    its arrival, so that it cannot move the watermark past everyone else's.
     """
     has_nan = F.lit(False)
     for m in kind.measure_names:
         has_nan = has_nan | F.isnan(m)
-    event = valid.withColumn("event_time", F.timestamp_millis(F.col("timestamp"))).withWatermark(
-        "event_time", lateness
-    )
+    latest = F.unix_millis(F.col("broker_time") + F.expr(f"INTERVAL {lateness}"))
+    sent = F.when(F.col("timestamp") <= latest, F.greatest("timestamp", F.lit(EARLIEST_MS)))
+    event_time = F.coalesce(F.timestamp_millis(sent), F.col("broker_time"))
+    event = valid.withColumn("event_time", event_time).withWatermark("event_time", lateness)
     agg = event.groupBy("uuid", F.window("event_time", "1 minute").alias("minute")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.count_if(has_nan).alias("nan_readings"),

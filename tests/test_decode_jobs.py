@@ -11,6 +11,7 @@ from frames import assert_same_rows, spark_rows
 
 from plantflow.kinds import kind_by_name
 from plantflow.plans import ingest, monitoring, quality
+from plantflow.streaming import ingestion
 
 KINDS = ["hx", "distillation"]
 DIRS = ["small_dir", "odd_dir"]
@@ -67,10 +68,11 @@ def test_new_readings(spark, folder, kind):
     assert_same_rows(got, exp[["uuid", "timestamp", *MEASURES[kind], "partition", "offset"]])
 
 
-def test_decode_fails_on_unreadable_payload(spark, small_dir):
+@pytest.mark.parametrize("job", [ingest.hx_decode, ingestion.hx_stream, ingestion.distillation_stream, ingestion.concurrent_streams])
+def test_strict_jobs_fail_on_unreadable_payload(spark, small_dir, job):
     assert (decoded(small_dir, "hx").status == "unreadable").any()
     with pytest.raises(Exception, match="unreadable"):
-        ingest.hx_decode(spark, small_dir).collect()
+        job(spark, small_dir, strict=True).collect()
 
 
 def test_misrouted_payloads(spark, folder):

@@ -30,7 +30,7 @@ def test_folder_dump_equals_single_file(spark, small_dir, in_parts, job):
 
 def test_lag_follows_new_commits(spark, small_dir, scratch):
     for table in TABLES:
-        shutil.copy(f"{small_dir}/{table}.parquet", scratch)
+        shutil.copyfile(f"{small_dir}/{table}.parquet", f"{scratch}/{table}.parquet")
     before = monitoring.consumer_lag(spark, scratch).collect()
     commits = spark.read.parquet(f"{small_dir}/consumer_offsets.parquet").toPandas()
     commits["committed_offset"] = 0

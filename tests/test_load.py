@@ -6,6 +6,7 @@ import math
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from brute import MEASURES, stored, valid
 from frames import assert_same_rows, spark_rows
 
@@ -54,7 +55,7 @@ def test_second_load_changes_nothing(spark, small_dir):
 
 def test_strict_load_writes_nothing(spark, small_dir):
     kind = kind_by_name("hx")
-    table = load.working_copy(spark, small_dir, kind, "strict")
+    table = load.working_table(spark, small_dir, kind, "strict")
     before = table.read(spark).count()
     with pytest.raises(load.LoadRejected):
         load.load_messages(spark, Plant(spark, small_dir).messages(kind), table, strict=True)
@@ -71,7 +72,7 @@ def test_table_create_only_when_absent(spark, small_dir, scratch):
 @pytest.mark.parametrize("kind", KINDS)
 def test_upsert_keeps_latest_reading(spark, small_dir, kind):
     k = kind_by_name(kind)
-    table = load.working_copy(spark, small_dir, k, "upsert-test")
+    table = load.working_table(spark, small_dir, k, "upsert-test", overlay=True)
     msgs = Plant(spark, small_dir).messages(k)
     load.upsert_messages(spark, msgs, table)
     first = spark_rows(table.read(spark))
@@ -89,9 +90,7 @@ def test_upsert_keeps_latest_reading(spark, small_dir, kind):
 def test_publish_round_trips(spark, small_dir):
     from brute import read_record
 
-    published, failed = load.publish_table(spark, small_dir, kind_by_name("hx"))
-    rows = published.collect()
-    assert failed.count() == 0
+    rows = load.publish_table(spark, small_dir, kind_by_name("hx")).collect()
     s = stored(small_dir, "hx")
     assert len(rows) == len(s)
     assert {r.topic for r in rows} == {"hx-topic"} and {bytes(r.key) for r in rows} == {b"key"}
@@ -105,7 +104,15 @@ def test_publish_round_trips(spark, small_dir):
     assert sorted(map(key, got)) == sorted(map(key, exp))
 
 
-def test_topic_publish_copies_bytes_and_continues_offsets(spark, small_dir):
+def test_publish_reports_rows_it_cannot_send(spark, small_dir, scratch):
+    rows = spark.read.parquet(f"{small_dir}/heat_exchanger_data.parquet").limit(5)
+    nameless = rows.withColumn("uuid", F.when(F.col("timestamp") != rows.first().timestamp, F.col("uuid")))
+    nameless.write.parquet(f"{scratch}/heat_exchanger_data.parquet")
+    with pytest.raises(load.PublishFailed, match="1 rows"):
+        load.hx_publish(spark, scratch)
+
+
+def test_topic_publish_copies_bytes(spark, small_dir):
     from brute import messages
     from plantflow.session import new_workspace
     from plantflow.sources.topics import TopicDump, publish_to_dump
@@ -114,12 +121,8 @@ def test_topic_publish_copies_bytes_and_continues_offsets(spark, small_dir):
     out = spark_rows(load.topic_publish(spark, small_dir, "copy-topic"))
     assert sorted(map(repr, zip(out.key, out.value))) == sorted(map(repr, zip(src.key, src.value)))
     assert set(out.topic) == {"copy-topic"}
-    # a second publish continues each partition's offsets without gaps or repeats
+    # a second publish adds to the topic
     target = TopicDump(new_workspace(spark, "twice"), "twice")
     text = Plant(spark, small_dir).text_messages().select("key", "value")
-    publish_to_dump(spark, text, target)
-    publish_to_dump(spark, text, target)
-    log = spark_rows(target.read(spark))
-    for _, g in log.groupby("partition"):
-        offs = sorted(g.offset)
-        assert offs == list(range(offs[0], offs[0] + len(offs)))
+    publish_to_dump(text, target)
+    assert publish_to_dump(text, target).count() == 2 * len(src) == target.read(spark).count()

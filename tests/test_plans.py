@@ -54,7 +54,7 @@ def test_unit_scan_pushes_filters_to_parquet(spark, small_dir):
 
 
 def test_table_reads_only_the_touched_days(spark, small_dir):
-    table = load.working_copy(spark, small_dir, HEAT_EXCHANGER, "plan-days")
+    table = load.working_table(spark, small_dir, HEAT_EXCHANGER, "plan-days")
     plan = _plan(table.read_days(spark, [20500, 20501]))
     assert re.search(r"PartitionFilters: \[.*day#\d+L IN \(20500,20501\)", plan)
 
