@@ -7,11 +7,13 @@ small tiles, and no pair at or above the threshold can miss all of its tiles:
    with equal sets are one from here on, so copies cost nothing.
 2. Sets are banded by size. Two sets of sizes p and q whose similarity is at
    least t differ in at most (p + q)(1 - t)/(1 + t) n-grams. The fingerprint
-   range is cut into one more part than that, so some part is the same in
-   both; a tile holds the sets of one band that agree on one part.
-3. Each tile links its members to two of them first. Members that this
-   leaves in different groups are compared by hashed bitmaps, whose bit
-   counts bound the overlap from above; only pairs within the bound go on.
+   range is cut into parts, of which each set fills more than that, so some
+   filled part is the same in both; a tile holds the sets of one band that
+   agree on one part. The rare set that fills fewer parts also meets others
+   of its sort through every single n-gram.
+3. Members of a tile are compared by hashed bitmaps, whose bit counts bound
+   the overlap from above; only pairs within the bound go on. Each tile first
+   links its members to two of them, then those left in different groups.
 4. The pairs that remain are decided by the exact overlap of their sets.
 
 A tile of very many near copies therefore yields a number of pairs in
@@ -35,11 +37,14 @@ from plantflow.llm.components import components
 from plantflow.session import materialize
 
 BAND_RATIO = 1.5
+# Bits of the smallest bitmap; larger sets get one bit or more per n-gram.
 BITMAP_BITS = 1024
+# Parts beyond the number of n-grams in which two sets of a band may differ.
+SPARE_PARTS = Fraction(11, 10)
 # Members of a tile compared in one task; a larger tile is cut into pairs of such blocks.
 TILE_ROWS = 4096
 
-_SETS = "doc_id long, n_shingles long, set_key long, bands array<struct<bits:binary,parts:array<long>>>"
+_SETS = "doc_id long, n_shingles long, set_key long, bands array<struct<band:int,bits:binary,parts:array<long>>>"
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -63,12 +68,12 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 
 @lru_cache(maxsize=None)
-def _band(n: int, least: Fraction) -> tuple[int, int]:
-    """The band of sets of ``n`` shingles, and the number of parts it is cut into."""
+def _band(n: int) -> tuple[int, int]:
+    """The band of sets of ``n`` shingles, and its largest size."""
     top, band = 1, 0
     while top < n:
         top, band = int(top * BAND_RATIO) + 1, band + 1
-    return band, int(2 * top * (1 - least) / (1 + least)) + 1
+    return band, top
 
 
 def _bands(s: np.ndarray, least: Fraction) -> list[dict]:
@@ -76,17 +81,20 @@ def _bands(s: np.ndarray, least: Fraction) -> list[dict]:
     out = []
     largest = int(len(s) / least)
     sizes = {*range(len(s), largest, len(s) // 8 + 1), largest}  # steps much shorter than a band
-    for band, parts in sorted({_band(size, least) for size in sizes}):
+    for band, top in sorted({_band(size) for size in sizes}):
+        differ = (1 - least) / (1 + least)
+        parts = int((2 * top * differ + 1) * SPARE_PARTS) + 2
         part = ((s >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)  # rises with s
         cuts = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
         sums = np.append(np.uint64(0), np.cumsum(s * np.uint64(0x2545F4914F6CDD1D), dtype=np.uint64))
         ids = np.arange(parts, dtype=np.uint64) + np.uint64(band << 40)
-        keys = ta.mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ ta.mix(ids + np.uint64(1)))
-        # Large sets set bits for a fixed share of the fingerprints only, so that the bitmap doesn't fill up.
-        kept = s[s % np.uint64(max(1, parts // 32)) == 0] if parts >= 64 else s
-        bits = np.zeros(BITMAP_BITS, np.uint8)
-        bits[(kept >> np.uint64(20)) % np.uint64(BITMAP_BITS)] = 1
-        out.append({"bits": np.packbits(bits).tobytes(), "parts": keys.view(np.int64)})
+        keys = ta.mix((sums[cuts[1:]] - sums[cuts[:-1]]) ^ ta.mix(ids + np.uint64(1)))[cuts[1:] > cuts[:-1]]
+        if len(keys) <= int((len(s) + min(top, largest)) * differ):
+            keys = np.append(keys, ta.mix(s ^ ta.mix(ids[:1] + np.uint64(1 << 39))))
+        width = max(BITMAP_BITS, 1 << (top - 1).bit_length())
+        bits = np.zeros(width, np.uint8)
+        bits[(s & np.uint64(0xFFFFFFFF)) % np.uint64(width)] = 1
+        out.append({"band": band, "bits": np.packbits(bits).tobytes(), "parts": keys.view(np.int64)})
     return out
 
 
@@ -98,7 +106,7 @@ def _describe(size: int, least: Fraction):
                 for s in shingle_sets(batch.column("text"), size)
             ]
             n, keys, bands = zip(*rows) if rows else ((), (), ())
-            kind = pa.list_(pa.struct([("bits", pa.binary()), ("parts", pa.list_(pa.int64()))]))
+            kind = pa.list_(pa.struct([("band", pa.int32()), ("bits", pa.binary()), ("parts", pa.list_(pa.int64()))]))
             columns = [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(keys, pa.int64()), pa.array(bands, kind)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_key", "bands"])
 
@@ -134,9 +142,25 @@ def _within_bound(least: float):
     return compare
 
 
-def _linked(pairs: DataFrame, shingles: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs whose exact similarity is at least ``least``."""
-    pairs = pairs.where("a <> b").distinct()
+def _may_link(least: float):
+    def compare(n_a: pa.Array, bits_a: pa.Array, n_b: pa.Array, bits_b: pa.Array) -> pa.Array:
+        """Whether the overlap of two sets may reach the threshold by size and bitmaps."""
+        out = []
+        for p, a, q, b in zip(n_a.to_pylist(), bits_a, n_b.to_pylist(), bits_b):
+            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+            overlap = min(p - int(np.bitwise_count(a & ~b).sum()), q - int(np.bitwise_count(b & ~a).sum()))
+            out.append(overlap >= least * (p + q - overlap))
+        return pa.array(out, pa.bool_())
+
+    return F.arrow_udf(compare, "boolean")
+
+
+def _linked(pairs: DataFrame, docs: DataFrame, size: int, least: Fraction) -> DataFrame:
+    """The pairs whose exact similarity is at least ``least``; only their documents' shingles are shuffled."""
+    pairs = materialize(pairs.where("a <> b").distinct(), "possible-links")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    shingles = docs.join(compared, "doc_id", "left_semi").mapInArrow(_shingles(size), "doc_id long, shingles array<long>")
+    shingles = materialize(shingles, "shingles")
     for side in ("a", "b"):
         pairs = pairs.join(shingles.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
     both = F.size(F.array_intersect("of_a", "of_b")).cast("long")
@@ -163,24 +187,27 @@ def jaccard_groups(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> D
     classes = materialize(filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id")), "shingle-classes")
 
     bands = filled.join(classes.select(F.col("id").alias("doc_id")), "doc_id").select(
-        F.col("doc_id").alias("id"), "n_shingles", F.posexplode("bands").alias("band", "described")
-    )
+        F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("described")
+    ).withColumn("band", F.col("described.band"))
     # Bitmaps stay behind until it is known which few members need them.
     parts = bands.select("id", "band", F.explode("described.parts").alias("part"))
-    tiles = parts.groupBy("part").agg(F.count("*").alias("members"), F.min("id").alias("first"), F.max("id").alias("last"))
+    tiles = parts.groupBy("part").agg(F.first("band").alias("of"), F.count("*").alias("members"), F.min("id").alias("first"), F.max("id").alias("last"))
     tiles = materialize(tiles.where("members > 1"), "tiles")
     # A tile of two is its own pair; only larger ones need their members listed.
     members = materialize(parts.join(tiles.where("members > 2"), "part"), "tile-members")
 
     stars = (
-        tiles.select(F.col("first").alias("a"), F.col("last").alias("b"))
-        .unionByName(members.select(F.col("first").alias("a"), F.col("id").alias("b")))
-        .unionByName(members.select(F.col("id").alias("a"), F.col("last").alias("b")))
+        tiles.select(F.col("first").alias("a"), F.col("last").alias("b"), "of")
+        .unionByName(members.select(F.col("first").alias("a"), F.col("id").alias("b"), "of"))
+        .unionByName(members.select(F.col("id").alias("a"), F.col("last").alias("b"), "of"))
     )
-    stars = materialize(stars.distinct(), "star-pairs")
-    compared = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(members.select(F.col("id").alias("doc_id"))).distinct()
-    shingles = materialize(docs.join(compared, "doc_id").mapInArrow(_shingles(size), "doc_id long, shingles array<long>"), "shingles")
-    links = materialize(_linked(stars, shingles, least), "star-links")
+    stars = stars.where("a <> b").distinct()
+    for side in ("a", "b"):
+        bitmaps = bands.select(F.col("id").alias(side), F.col("band").alias("of"), F.struct("n_shingles", "described.bits").alias(f"of_{side}"))
+        stars = stars.join(bitmaps, [side, "of"])
+    bound = float(least) - 1e-9
+    possible = stars.where(_may_link(bound)("of_a.n_shingles", "of_a.bits", "of_b.n_shingles", "of_b.bits"))
+    links = materialize(_linked(possible.select("a", "b"), docs, size, least), "star-links")
     near = components(links)
 
     grouped = members.join(near.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -198,8 +225,8 @@ def jaccard_groups(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> D
             (F.col("mine") <= F.col("other")).alias("left"), (F.col("mine") >= F.col("other")).alias("right"),
         )
     )
-    rest = tiled.groupBy("part", "row", "column").applyInPandas(_within_bound(float(least) - 1e-9), "a long, b long")
-    more = _linked(rest, shingles, least)
+    rest = tiled.groupBy("part", "row", "column").applyInPandas(_within_bound(bound), "a long, b long")
+    more = _linked(rest, docs, size, least)
     near = components(links.unionByName(more))
 
     named = classes.join(near.withColumnRenamed("node", "id"), "id", "left").select("set_key", "n_shingles", F.coalesce("component", "id").alias("component_id"))
