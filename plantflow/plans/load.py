@@ -220,12 +220,17 @@ def _database() -> str:
     return f"plant_{_uuid.uuid4().hex[:12]}"
 
 
-def working_table(spark: SparkSession, tables_dir: str, kind: Kind, label: str, overlay: bool = False) -> ReadingTable:
-    """A writable table, in a fresh workspace, that stands on a kind's stored readings without copying them."""
+def working_table(
+    spark: SparkSession, tables_dir: str, kind: Kind, label: str, overlay: bool = False, location: str | None = None
+) -> ReadingTable:
+    """A writable table that stands on a kind's stored readings without copying them.
+
+    Its rows go to ``location``, by default in a fresh workspace.
+    """
     workspace = new_workspace(spark, label)
     database = _database()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{workspace}/catalog'")
-    table = ReadingTable(kind, database, f"{workspace}/{kind.table}", snapshot_path(tables_dir, kind), overlay)
+    table = ReadingTable(kind, database, location or f"{workspace}/{kind.table}", snapshot_path(tables_dir, kind), overlay)
     table.create_if_absent(spark)
     return table
 
@@ -318,6 +323,31 @@ def distillation_table_create(spark: SparkSession, tables_dir: str) -> DataFrame
     return table_create(spark, tables_dir, DISTILLATION)[1]
 
 
+def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message that a full load of both kinds rejects, with its reason and payload.
+
+    ``differs`` tells whether the table now holds other measures for the
+    message's key (NaN equals NaN).
+    """
+    plant = Plant(spark, tables_dir)
+    parts = []
+    for kind in KINDS:
+        result = table_load(spark, tables_dir, kind)
+        result.release()
+        rejected = result.rejected
+        names = kind.measure_names
+        sent = readings.valid_readings(plant.messages(kind), kind).select("partition", "offset", F.struct(*readings.widen(kind)).alias("sent"))
+        held = result.table.read(spark).select(*keyed.KEY, F.struct(*names).alias("held"))
+        held = held.join(rejected.select(*keyed.KEY).distinct(), keyed.KEY, "left_semi")
+        same = F.lit(True)
+        for m in names:
+            same = same & (F.col(f"sent.{m}") == F.col(f"held.{m}"))
+        payloads = plant.messages(kind).select("partition", "offset", "value")
+        rows = rejected.join(payloads, ["partition", "offset"]).join(sent, ["partition", "offset"], "left").join(held, keyed.KEY, "left")
+        parts.append(rows.select("topic", "partition", "offset", "reason", "uuid", "timestamp", (~same).alias("differs"), "value"))
+    return parts[0].unionByName(parts[1])
+
+
 # --- publish --------------------------------------------------------------------
 
 # The plant's producer sends every reading with the same literal key.
