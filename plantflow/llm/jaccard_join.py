@@ -41,8 +41,10 @@ BAND_RATIO = 1.5
 BITMAP_BITS = 1024
 # Parts beyond the number of n-grams in which two sets of a band may differ.
 SPARE_PARTS = Fraction(11, 10)
-# Members of a tile compared in one task; a larger tile is cut into pairs of such blocks.
+# Members compared in one task: a larger tile is cut into pairs of such blocks, and tiles of SMALL_TILE members
+# or fewer are packed together.
 TILE_ROWS = 4096
+SMALL_TILE = 64
 
 _SETS = "doc_id long, n_shingles long, set_key long, bands array<struct<band:int,bits:binary,parts:array<long>>>"
 
@@ -123,6 +125,9 @@ def _shingles(size: int):
 
 
 def _within_bound(least: float):
+    def compare_all(tiles: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat([compare(tile) for _, tile in tiles.groupby("part", sort=False)]).drop_duplicates()
+
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         """Pairs of different groups whose overlap may reach the threshold by size and bitmaps."""
         bits = np.frombuffer(b"".join(tile["bits"]), np.uint64).reshape(len(tile), -1)
@@ -139,7 +144,7 @@ def _within_bound(least: float):
         pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
         return pd.DataFrame({"a": pairs.min(axis=1, initial=1 << 62), "b": pairs.max(axis=1, initial=-1)})
 
-    return compare
+    return compare_all
 
 
 def _may_link(least: float):
@@ -214,18 +219,20 @@ def jaccard_groups(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> D
     split = grouped.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     blocks = F.ceil(F.col("members") / TILE_ROWS).cast("int")
     mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    packs = members.count() // TILE_ROWS + 1
+    pack = F.when(F.col("members") > SMALL_TILE, F.col("part")).otherwise(F.pmod("part", F.lit(packs)))
     tiled = (
         grouped.join(split.select("part"), "part")
         .join(bands.select("id", "band", "n_shingles", "described.bits"), ["id", "band"])
         .withColumn("mine", mine)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
-            "part", "id", "n_shingles", "bits", "component",
+            pack.alias("pack"), "part", "id", "n_shingles", "bits", "component",
             F.least("mine", "other").alias("row"), F.greatest("mine", "other").alias("column"),
             (F.col("mine") <= F.col("other")).alias("left"), (F.col("mine") >= F.col("other")).alias("right"),
         )
     )
-    rest = tiled.groupBy("part", "row", "column").applyInPandas(_within_bound(bound), "a long, b long")
+    rest = tiled.groupBy("pack", "row", "column").applyInPandas(_within_bound(bound), "a long, b long")
     more = _linked(rest, docs, size, least)
     near = components(links.unionByName(more))
 
