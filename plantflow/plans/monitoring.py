@@ -410,7 +410,8 @@ def unit_silence_report(spark: SparkSession, tables_dir: str, threshold_ms: int
         for k in KINDS
     ]
     as_of = parts[0].unionByName(parts[1]).groupBy("kind").agg(F.max("t").alias("as_of"))
-    silent_ms = F.col("as_of") - F.col("last_time")
+    # A time too far in the past to subtract gives the longest silence.
+    silent_ms = F.coalesce(F.try_subtract("as_of", "last_time"), F.when(F.col("last_time") < 0, F.lit(2**63 - 1)))
     return roster.join(F.broadcast(as_of), "kind", "left").select(
         "kind",
         "uuid",
