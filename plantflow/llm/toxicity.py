@@ -4,19 +4,21 @@ The kernel counts the three-letter subsequences that two strings share and
 discounts those with letters in between, so a spelling with inserted or
 stretched letters still resembles the insult it hides. Comparing texts with
 all training texts would be slow; Nyström's method compares them with a few
-landmarks instead, here words that mark toxic documents. A
-sentence is described by its best match with each landmark, and a linear
-support vector machine on these descriptions gives its margin. A document is
-as toxic as its worst sentence.
+landmarks instead, here words that mark toxic documents, and projects these
+values with the landmarks' own kernel matrix.
+
+Labels are given for whole texts, while one insult makes a text toxic. So a
+sentence is as toxic as its worst word and a text as its worst sentence. The
+machine is fitted in turns: each clean text is represented by the words that
+looked worst to the machine so far, the toxic ones by the landmarks they hold.
 """
 
 from __future__ import annotations
 
-import math
 import random
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import combinations
 from string import ascii_lowercase
 
@@ -30,21 +32,24 @@ from plantflow.llm.samples import held_out, labelled_texts
 
 # Labelled texts of each class that the machine is fitted on, at most.
 TEXTS_PER_CLASS = 1500
-LANDMARKS = 300
+LANDMARKS = 200
 # Letters that a subsequence may span.
 SPAN = 5
 GAP_WEIGHT = 0.6
-# Resemblance below which a word counts as unlike a landmark; clean words reach it, so the machine draws the line.
-UNLIKE = 0.3
-# Each inserted letter costs about so much resemblance.
-LEVEL = 0.15
+# The kernel's power: close matches count much more than distant ones.
+POWER = 4
+TURNS = 3
+# How strongly large weights are held down.
+DECAY = 1e-4
 TOXIC = 0.7
 # Turns the machine's margins into scores: a text on the margin gets 0.95.
 SLOPE = 3.0
-# Words whose resemblances a worker remembers before it starts afresh.
+# Words whose margins a worker remembers before it starts afresh, and letters compared at once.
 CACHED = 400_000
+LETTERS = 4096
+# Longer words are read in pieces of so many letters that overlap by half.
+PIECE = 64
 
-_SENTENCE = re.compile(r"[.!?\n]+(?=\s|$)")
 # Single letters with one sign or space between them are one word; signs within words are dropped.
 _SPELLED = re.compile(r"(?<![^\W\d_])(?:[^\W\d_][ .*_-]){3,}[^\W\d_](?![^\W\d_])")
 _WORD = re.compile(r"[^\s.,;:!?|]+")
@@ -54,143 +59,137 @@ _PARTED = re.compile(r".(.).(?:\1.){2,}")
 
 _OFFSETS = [(j, k, GAP_WEIGHT ** (k - 2)) for j, k in combinations(range(1, SPAN), 2)]
 
-_UNLIKE: dict[int, float] = {}
-
-
-def subsequences(word: str) -> dict[str, float]:
-    """Weights of the word's three-letter subsequences; its beginning counts as a letter."""
-    found: dict[str, float] = {}
-    length = len(word)
-    for j, k, weight in _OFFSETS:
-        for a, b, c in zip(word, word[j:], word[k:]) if k < length else ():
-            s = a + b + c
-            found[s] = found.get(s, 0.0) + weight
-    return found
 
+def subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' three-letter subsequences, by word: the word's number, a code, and a weight.
 
-class Kernel(dict):
-    """For each word, its resemblance to the landmarks it is like; worked out on demand and remembered.
-
-    Resemblance is the kernel, scaled to 1 for equal words. A word with the same
-    letter between all others is read without it.
+    Both ends of a word count as letters. The squares of a word's weights sum to 1.
     """
-
-    def __init__(self, landmarks: list[str]):
-        super().__init__()
-        weights = [subsequences(f"^{landmark}$") for landmark in landmarks]
-        self.rows = {s: row for row, s in enumerate(sorted(set().union(*weights)))}
-        self.table = np.zeros((len(self.rows), len(landmarks)), np.float32)
-        for i, own in enumerate(weights):
-            norm = math.sqrt(sum(w * w for w in own.values()))
-            for s, w in own.items():
-                self.table[self.rows[s], i] = w / norm
-        self.most = self.table.max(1, initial=0.0).tolist()
-
-    def __missing__(self, word: str) -> dict[int, float]:
-        letters = word if word.isalpha() else _SIGNS.sub("", word)
-        if len(self) >= CACHED:
-            self.clear()
-        found = self._compare(letters)
-        if _PARTED.fullmatch(letters):
-            found = _best([found, self._compare(letters[::2])])
-        self[word] = found
-        return found
-
-    def _compare(self, letters: str) -> dict[int, float]:
-        weights = subsequences(f"^{letters}$")
-        shared = [(self.rows[s], w) for s, w in weights.items() if s in self.rows]
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        # No landmark can be more alike than one with the greatest weight of every shared subsequence.
-        if not shared or sum(self.most[row] * w for row, w in shared) < UNLIKE * norm:
-            return _UNLIKE
-        rows, own = zip(*shared)
-        like = np.array(own, np.float32) @ self.table[list(rows)] / norm
-        found = {}
-        for i in np.flatnonzero(like > UNLIKE).tolist():
-            x = float(like[i])
-            # Several letters inserted, one inserted, and an exact match: the machine weighs how exact one must be.
-            found[3 * i], found[3 * i + 2] = min(1.0, (x - UNLIKE) / LEVEL), x**24
-            if x > UNLIKE + LEVEL:
-                found[3 * i + 1] = min(1.0, (x - UNLIKE - LEVEL) / LEVEL)
-        return found
-
-    def sentence(self, sentence: str) -> dict[int, float]:
-        """The best match of any word with each landmark."""
-        return _best([found for word in set(_WORD.findall(sentence)) if (found := self[word])])
-
-
-def _best(matches: list[dict[int, float]]) -> dict[int, float]:
-    best: dict[int, float] = {}
-    for found in matches:
-        for i, x in found.items():
-            if x > best.get(i, 0.0):
-                best[i] = x
-    return best
-
-
-def split(text: str) -> list[str]:
-    """The text's sentences in small letters, with spelled-out words joined."""
-    return _SENTENCE.split(_SPELLED.sub(lambda m: m[0][::2], text.lower()))
-
-
-def disguise(sentence: str, letters: int, draw: random.Random) -> str:
-    """The sentence with so many letters inserted into each word of four letters or more."""
-    words = _WORD.findall(sentence)
-    for n, word in enumerate(words):
-        for _ in range(letters if len(word) > 3 else 0):
-            at = draw.randrange(1, len(word))
-            word = word[:at] + draw.choice(ascii_lowercase) + word[at:]
-        words[n] = word
-    return " ".join(words)
-
-
-def choose_landmarks(texts: list[tuple[str, int]]) -> list[str]:
-    """Words that tell toxic texts from others, the most frequent first."""
+    letters = np.frombuffer("".join([f"^{word}$" for word in words]).encode("utf-32-le"), np.uint32).astype(np.int64)
+    owner = np.repeat(np.arange(len(words)), np.array([len(word) + 2 for word in words], int))
+    found = []
+    for j, k, weight in _OFFSETS:
+        at = np.flatnonzero(owner[:-k] == owner[k:])
+        found.append((owner[at], letters[at] << 42 | letters[at + j] << 21 | letters[at + k], np.full(len(at), weight)))
+    owner, codes, weights = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((codes, owner))
+    owner, codes = owner[order], codes[order]
+    first = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (codes[1:] != codes[:-1]))[: len(owner)])
+    weights = np.add.reduceat(weights[order], first) if len(first) else weights
+    owner, codes = owner[first], codes[first]
+    return owner, codes, weights / np.sqrt(np.bincount(owner, weights**2, len(words)))[owner]
+
+
+class Machine:
+    """Margins of words, from their resemblance to the landmarks."""
+
+    def __init__(self, landmarks: list[str], weights: np.ndarray, offset: float):
+        self.landmarks, self.weights, self.offset = landmarks, weights.astype(np.float32), offset
+        owner, codes, values = subsequences(landmarks)
+        self.codes = np.unique(codes)
+        self.table = np.zeros((len(self.codes), len(landmarks)), np.float32)
+        self.table[np.searchsorted(self.codes, codes), owner] = values
+        self.known: dict[str, float] = {}
+
+    def kernel(self, words: list[str]) -> np.ndarray:
+        """The kernel between each word and each landmark, 1 for equal words."""
+        out = np.zeros((len(words), len(self.landmarks)), np.float32)
+        owner, codes, values = subsequences(words)
+        if len(self.codes) and len(codes):
+            rows = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
+            shared = np.flatnonzero(self.codes[rows] == codes)
+            owner, rows, values = owner[shared], rows[shared], values[shared].astype(np.float32)
+            first = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[: len(owner)])
+            if len(first):
+                out[owner[first]] = np.add.reduceat(self.table[rows] * values[:, None], first)
+        return out**POWER
+
+    def margins(self, words: Iterable[str]) -> dict[str, float]:
+        """The margin of each word, that of its worst reading; worked out once and remembered."""
+        if len(self.known) > CACHED:
+            self.known = {}
+        new, readings, letters = [word for word in words if word not in self.known], [], 0
+        for n, word in enumerate(new):
+            for reading in read(word):
+                readings.append((n, reading))
+                letters += len(reading)
+            if letters >= LETTERS or n == len(new) - 1:
+                values = self.kernel([reading for _, reading in readings]) @ self.weights + self.offset
+                for (i, _), value in zip(readings, values.tolist()):
+                    self.known[new[i]] = max(value, self.known.get(new[i], value))
+                readings, letters = [], 0
+        return self.known
+
+    def worst(self, texts: list[set[str]]) -> list[tuple[float, str]]:
+        """Each text's largest margin and its word; the offset and no word for a text without words."""
+        known = self.margins(set().union(*texts))
+        return [max(((known[word], word) for word in text), default=(self.offset, "")) for text in texts]
+
+
+def read(word: str) -> list[str]:
+    """Readings of a word: its letters, also without one that parts all others, and in pieces if it is long."""
+    letters = word if word.isalpha() else _SIGNS.sub("", word)
+    if len(letters) > PIECE:
+        return [letters[i : i + PIECE] for i in range(0, len(letters) - PIECE // 2, PIECE // 2)]
+    return [letters, letters[::2]] if _PARTED.fullmatch(letters) else [letters]
+
+
+def words_of(text: str | None) -> set[str]:
+    """The text's distinct words in small letters, with spelled-out words joined."""
+    return set(_WORD.findall(_SPELLED.sub(lambda m: m[0][::2], (text or "").lower())))
+
+
+def disguise(word: str, letters: int, draw: random.Random) -> str:
+    """The word with so many letters inserted, if it has four letters or more."""
+    for _ in range(letters if len(word) > 3 else 0):
+        at = draw.randrange(1, len(word))
+        word = word[:at] + draw.choice(ascii_lowercase) + word[at:]
+    return word
+
+
+def choose_landmarks(texts: list[tuple[str, int]]) -> dict[str, int]:
+    """Words that tell toxic texts from others, the most frequent first, and how many toxic texts have each."""
     found: dict[int, Counter] = {0: Counter(), 1: Counter()}
     for text, toxic in set(texts):
-        found[toxic].update({word for word in _WORD.findall(text.lower()) if len(word) > 2 and word.isalpha()})
+        found[toxic].update({word for word in words_of(text) if len(word) > 2 and word.isalpha()})
     # Of very many rare words some mark toxic texts by chance, so support grows with the sample.
     least = max(3, sum(toxic for _, toxic in texts) // 100)
     useful = [(n, word) for word, n in found[1].items() if n >= least and n > 20 * found[0][word]]
-    return [word for _, word in sorted(useful, reverse=True)[:LANDMARKS]]
-
-
-def _dense(rows: list[dict[int, float]], size: int) -> np.ndarray:
-    out = np.zeros((len(rows), size), np.float32)
-    for row, found in enumerate(rows):
-        for i, x in found.items():
-            out[row, i] = x
-    return out
-
-
-def fit(texts: list[tuple[str, int]]) -> tuple[list[str], list[float], float]:
-    """Landmarks, the weights of their resemblances, and the offset."""
-    landmarks = choose_landmarks(texts)
-    kernel = Kernel(landmarks)
-    rows, signs = [{}], [-1.0]
-    draw = random.Random(0)
-    for text, toxic in texts:
-        sentences = [(found, sentence) for sentence in split(text) if (found := kernel.sentence(sentence))]
-        if toxic and sentences:
-            # A toxic text has at least one toxic sentence: the one most like the landmarks stands for it.
-            found, sentence = max(sentences, key=lambda s: sum(s[0].values()))
-            # It stays toxic when its words are disguised.
-            rows += [found, *(kernel.sentence(disguise(sentence, n, draw)) for n in (1, 2))]
-            signs += [1.0] * 3
-        elif not toxic:
-            rows += [found for found, _ in sentences]
-            signs += [-1.0] * len(sentences)
-    x, y = _dense(rows, 3 * len(landmarks) + 1), np.array(signs, np.float32)
-    x[:, -1] = 1.0
-    # One sentence is enough to make a clean text look toxic, so each weighs as much as its text.
-    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), 0.5 / max(1, sum(not toxic for _, toxic in texts))).astype(np.float32)
-    weights, squares = np.zeros(x.shape[1], np.float32), np.full(x.shape[1], 1e-12, np.float32)
-    for _ in range(1500):  # subgradient descent on the hinge loss, with a step size for each weight
-        slope = 1e-5 * weights - (share * y * (y * (x @ weights) < 1)) @ x
-        squares += slope * slope
-        weights -= 0.2 * slope / np.sqrt(squares)
-    *weights, offset = weights.tolist()
-    return landmarks, weights, offset
+    return {word: n for n, word in sorted(useful, reverse=True)[:LANDMARKS]}
+
+
+def fit(texts: list[tuple[str, int]]) -> tuple[list[str], np.ndarray, float]:
+    """Landmarks, their weights, and the offset."""
+    marked = choose_landmarks(texts)
+    if not marked:
+        return [], np.zeros(0), -1.0
+    clean = [words_of(text) for text, toxic in texts if not toxic]
+    draw, insults, harmless = random.Random(0), Counter(), Counter({"": 1})
+    for word, n in marked.items():
+        # An insult stays one when it is disguised.
+        insults.update(disguise(word, letters, draw) for letters in (0, 1, 2) for _ in range(n))
+    machine = Machine(list(marked), np.ones(len(marked)), 0.0)
+    for _ in range(TURNS):
+        harmless.update(word for _, word in machine.worst(clean))
+        # Harmless words that resemble insults are landmarks too, so that the machine can tell them apart.
+        alike = [word for word, _ in harmless.most_common() if word and word not in marked]
+        landmarks = [*marked, *alike[: max(0, LANDMARKS - len(marked))]]
+        kernel = Machine(landmarks, np.zeros(len(landmarks)), 0.0).kernel
+        values, vectors = np.linalg.eigh(kernel(landmarks).astype(np.float64))
+        strong = values > 1e-3
+        project = (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)
+
+        x = np.append(kernel([*insults, *harmless]) @ project, np.ones((len(insults) + len(harmless), 1), np.float32), axis=1)
+        y = np.repeat(np.array([1, -1], np.float32), [len(insults), len(harmless)])
+        share = np.array([*insults.values(), *harmless.values()], np.float32)
+        share *= np.where(y > 0, 0.5 / insults.total(), 0.5 / max(1, len(clean)))
+        weights, squares = np.zeros(x.shape[1], np.float32), np.full(x.shape[1], 1e-12, np.float32)
+        for _ in range(500):  # subgradient descent on the hinge loss, with a step size for each weight
+            slope = DECAY * weights - (share * y * (y * (x @ weights) < 1)) @ x
+            squares += slope * slope
+            weights = weights - 0.2 * slope / np.sqrt(squares)
+        machine = Machine(landmarks, project @ weights[:-1], float(weights[-1]))
+    return landmarks, machine.weights, machine.offset
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxicity") -> DataFrame:
@@ -208,15 +207,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxicity")
     model = docs.sparkSession.sparkContext.broadcast(fit(labelled_texts(docs, usable, TEXTS_PER_CLASS)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        landmarks, weights, offset = model.value
-        kernel = Kernel(landmarks)
+        machine = Machine(*model.value)
         for batch in batches:
-            scores = []
-            for text in batch.column("text"):
-                margins = [sum(weights[i] * x for i, x in kernel.sentence(s).items()) for s in split(text.as_py() or "")]
-                margin = offset + max(margins, default=0.0)
-                scores.append(1 / (1 + math.exp(-SLOPE * max(-20.0, min(20.0, margin)))))
-            yield batch.append_column(column, pa.array(scores, pa.float64()))
+            for part in (batch.slice(i, 100) for i in range(0, batch.num_rows, 100)):
+                margins = np.array([margin for margin, _ in machine.worst([words_of(text) for text in part.column("text").to_pylist()])])
+                yield part.append_column(column, pa.array(1 / (1 + np.exp(-SLOPE * margins.clip(-20, 20))), pa.float64()))
 
     return docs.mapInArrow(score, StructType([*docs.schema, StructField(column, DoubleType())]))
 
