@@ -37,8 +37,12 @@ LANDMARKS = 200
 SPAN = 5
 GAP_WEIGHT = 0.6
 # The kernel's power: close matches count much more than distant ones.
-POWER = 4
+POWER = 2
+# Weight of words unlike all landmarks, of which every clean text has some; less makes the machine more alert.
+UNLIKE = 0.35
 TURNS = 3
+# Spellings with one and with two inserted letters that are learned for each insult.
+DISGUISES = 10
 # How strongly large weights are held down.
 DECAY = 1e-4
 TOXIC = 0.7
@@ -164,10 +168,11 @@ def fit(texts: list[tuple[str, int]]) -> tuple[list[str], np.ndarray, float]:
     if not marked:
         return [], np.zeros(0), -1.0
     clean = [words_of(text) for text, toxic in texts if not toxic]
-    draw, insults, harmless = random.Random(0), Counter(), Counter({"": 1})
+    draw, insults, harmless = random.Random(0), Counter(), Counter({"": max(1, len(clean)) * UNLIKE})
     for word, n in marked.items():
         # An insult stays one when it is disguised.
-        insults.update(disguise(word, letters, draw) for letters in (0, 1, 2) for _ in range(n))
+        for spelling in [word] * DISGUISES + [disguise(word, letters, draw) for letters in (1, 2) for _ in range(DISGUISES)]:
+            insults[spelling] += n / DISGUISES
     machine = Machine(list(marked), np.ones(len(marked)), 0.0)
     for _ in range(TURNS):
         harmless.update(word for _, word in machine.worst(clean))
@@ -179,7 +184,9 @@ def fit(texts: list[tuple[str, int]]) -> tuple[list[str], np.ndarray, float]:
         strong = values > 1e-3
         project = (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)
 
-        x = np.append(kernel([*insults, *harmless]) @ project, np.ones((len(insults) + len(harmless), 1), np.float32), axis=1)
+        words = [*insults, *harmless]
+        x = np.concatenate([kernel(words[i : i + 500]) for i in range(0, len(words), 500)]) @ project
+        x = np.append(x, np.ones((len(words), 1), np.float32), axis=1)
         y = np.repeat(np.array([1, -1], np.float32), [len(insults), len(harmless)])
         share = np.array([*insults.values(), *harmless.values()], np.float32)
         share *= np.where(y > 0, 0.5 / insults.total(), 0.5 / max(1, len(clean)))
