@@ -84,12 +84,12 @@ def listed(lists: pa.Array, document: np.ndarray, values: np.ndarray) -> np.ndar
     return out
 
 
-def _remove(window: int):
+def _remove(window: int, column: str):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in ta.chunks(batch.column("text")):
                 p = _Parsed(data, offsets, window)
-                known = p.at[listed(batch.column("known")[row:end], p.document[p.at], p.windows)]
+                known = p.at[listed(batch.column(column)[row:end], p.document[p.at], p.windows)]
                 change = np.zeros(len(p.starts) + 1, int)
                 np.add.at(change, known, 1)
                 np.add.at(change, known + window, -1)
@@ -102,7 +102,7 @@ def _remove(window: int):
                         texts.append(b" ".join([raw[s:e] for s, e in zip(p.starts[kept].tolist(), p.ends[kept].tolist())]))
                     else:
                         texts.append(raw[offsets[i] : offsets[i + 1]])
-                part = batch.slice(row, end - row).drop_columns("known")
+                part = batch.slice(row, end - row).drop_columns(column)
                 part = part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.binary()).cast(pa.string()))
                 part = part.append_column("n_words", pa.array(np.diff(p.first), pa.int64()))
                 yield part.append_column("n_removed", pa.array(removed, pa.int64()))
@@ -134,6 +134,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     ``n_words`` and ``n_removed`` are added, in place of columns so named.
     """
     docs = docs.drop("n_words", "n_removed")
+    column = max(docs.columns, key=len) + "_known"  # a new name
     texts = docs.select("doc_id", "text")
     entries = _shared(texts.mapInArrow(_entries(window), "doc_id long, entry long"), "entry")
     listed = entries.groupBy("doc_id").agg(F.collect_set("entry").alias("entries"))
@@ -141,9 +142,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     windows = join_lists(texts, listed).mapInArrow(_candidates(window), "doc_id long, window long")
     # Windows are many, so they are shuffled once and not joined with their counts.
     first = F.min("doc_id").over(Window.partitionBy("window"))
-    known = windows.withColumn("first", first).where("first < doc_id").groupBy("doc_id").agg(F.collect_set("window").alias("known"))
+    known = windows.withColumn("first", first).where("first < doc_id").groupBy("doc_id").agg(F.collect_set("window").alias(column))
     marked = join_lists(docs, known)
-    return marked.mapInArrow(_remove(window), StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())]))
+    return marked.mapInArrow(_remove(window, column), StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())]))
 
 
 def without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -42,7 +42,7 @@ def test_jaccard_groups(docs, texts, size, percent):
 
 def test_repeated_passages(docs, texts):
     first: dict[tuple, int] = {}
-    found = by_id(repeated_passages.remove_repeated_passages(docs))
+    found = by_id(repeated_passages.remove_repeated_passages(docs.selectExpr("*", "1 as known")))
     for i, text in sorted(texts.items()):
         w = SPACED.findall(text or "")
         gone = {k + j for k in range(len(w) - 12) if first.setdefault(tuple(w[k : k + 13]), i) < i for j in range(13)}
