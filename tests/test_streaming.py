@@ -170,7 +170,7 @@ runner.run_together([runner.start_console(stream, checkpoint=folder + "/ckpt")])
 
 
 def test_console_sink_prints_untruncated(tmp_path):
-    # The console sink prints from the JVM, so the check runs in its own process.
+    # The stream prints from a thread of its own, so the check runs in its own process.
     import subprocess
     import sys
     from pathlib import Path
@@ -183,6 +183,43 @@ def test_console_sink_prints_untruncated(tmp_path):
     assert "and-a-long-tail-past-twenty-characters" in out.stdout and "Batch: 0" in out.stdout
 
 
+SMALL_DRIVER_SCRIPT = """
+import sys, tempfile
+sys.path[:0] = [sys.argv[1], sys.argv[1] + "/tests"]
+from brute import write_record
+from pyspark.sql import functions as F
+from plantflow.kinds import ENVELOPE_SCHEMA, KINDS
+from plantflow.session import local_session
+from plantflow.streaming import ingestion
+spark = local_session(cores=2)
+folder = tempfile.mkdtemp()
+for kind in KINDS:
+    # One made-up reading, sent 40,000 times.
+    value = write_record("unit", 1, [1.0] * len(kind.measure_names))
+    sent = {"key": F.lit(b"key"), "value": F.lit(value), "topic": F.lit(kind.topic), "offset": F.col("id")}
+    columns = [sent.get(f.name, F.lit(0)).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA.fields]
+    spark.range(40_000).select(columns).write.parquet(f"{folder}/{kind.messages_table}.parquet")
+print("readings:", getattr(ingestion, sys.argv[2])(spark, folder).count())
+"""
+
+
+@pytest.mark.parametrize("job", ["console_sink"])
+def test_printing_streams_keep_batches_off_the_driver(tmp_path, job):
+    # Task results of more than 1 MB in all fail a job here; the decoded readings take several.
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    script = tmp_path / "small_driver.py"
+    script.write_text(SMALL_DRIVER_SCRIPT)
+    root = str(Path(__file__).resolve().parents[1])
+    env = os.environ | {"PYSPARK_SUBMIT_ARGS": "--conf spark.driver.maxResultSize=1m pyspark-shell"}
+    out = subprocess.run([sys.executable, str(script), root, job], capture_output=True, text=True, timeout=300, env=env)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert "readings: 40000" in out.stdout and out.stdout.count("|unit|") == 20
+
+
 def test_topic_scan_as_stream_equals_batch(spark, small_dir):
     from plantflow.plans import monitoring
 
