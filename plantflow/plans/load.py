@@ -41,6 +41,26 @@ class LoadRejected(Exception):
     """Raised by a strict load, before writing, when any message would be rejected."""
 
 
+def valid_outcomes(classified: DataFrame, chosen: DataFrame, details: list[str]) -> DataFrame:
+    """The ``details`` of every valid message with its outcome.
+
+    Readings take many times more memory than their Parquet files do on disk. By
+    file size Spark would broadcast a whole batch through the driver, hence the hint.
+    """
+    picked = chosen.select(
+        *keyed.KEY, F.col("partition").alias("_p"), F.col("offset").alias("_o"), "stored_before"
+    )
+    first = (F.col("partition") == F.col("_p")) & (F.col("offset") == F.col("_o"))
+    valid = classified.where(F.col("reject").isNull())
+    return valid.join(picked.hint("merge"), keyed.KEY).select(
+        *details,
+        F.when(first & F.col("stored_before"), F.lit(readings.ALREADY_STORED))
+        .when(first, F.lit(STORED))
+        .otherwise(F.lit(readings.REPEAT))
+        .alias("outcome"),
+    )
+
+
 @dataclass
 class LoadResult:
     """What a load did. ``classified`` is the decoded batch with its first
@@ -56,18 +76,7 @@ class LoadResult:
     def outcomes(self) -> DataFrame:
         """One row per message: its position and times, the reading's key and its outcome."""
         details = ["topic", "partition", "offset", "broker_time", "uuid", "timestamp"]
-        picked = self.chosen.select(
-            *keyed.KEY, F.col("partition").alias("_p"), F.col("offset").alias("_o"), "stored_before"
-        )
-        first = (F.col("partition") == F.col("_p")) & (F.col("offset") == F.col("_o"))
-        valid = self.classified.where(F.col("reject").isNull())
-        valid_outcome = valid.join(picked, keyed.KEY).select(
-            *details,
-            F.when(first & F.col("stored_before"), F.lit(readings.ALREADY_STORED))
-            .when(first, F.lit(STORED))
-            .otherwise(F.lit(readings.REPEAT))
-            .alias("outcome"),
-        )
+        valid_outcome = valid_outcomes(self.classified, self.chosen, details)
         rejects = self.classified.where(F.col("reject").isNotNull()).select(*details, F.col("reject").alias("outcome"))
         return rejects.unionByName(valid_outcome)
 
@@ -334,17 +343,25 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     for kind in KINDS:
         result = table_load(spark, tables_dir, kind)
         result.release()
-        rejected = result.rejected
         names = kind.measure_names
-        sent = readings.valid_readings(plant.messages(kind), kind).select("partition", "offset", F.struct(*readings.widen(kind)).alias("sent"))
-        held = result.table.read(spark).select(*keyed.KEY, F.struct(*names).alias("held"))
-        held = held.join(rejected.select(*keyed.KEY).distinct(), keyed.KEY, "left_semi")
+        details = ["topic", "partition", "offset", "uuid", "timestamp", "value"]
+        messages = readings.classify(readings.decode(plant.messages(kind), kind, keep=("value",)), kind)
+        unfit = messages.where(F.col("reject").isNotNull()).select(
+            *details, F.col("reject").alias("reason"), F.lit(None).cast("boolean").alias("differs")
+        )
+        refused = valid_outcomes(messages, result.chosen, [*details, *names]).where(F.col("outcome") != STORED)
+        held = result.table.read(spark).select(*keyed.KEY, *[F.col(m).alias(f"held_{m}") for m in names])
         same = F.lit(True)
         for m in names:
-            same = same & (F.col(f"sent.{m}") == F.col(f"held.{m}"))
-        payloads = plant.messages(kind).select("partition", "offset", "value")
-        rows = rejected.join(payloads, ["partition", "offset"]).join(sent, ["partition", "offset"], "left").join(held, keyed.KEY, "left")
-        parts.append(rows.select("topic", "partition", "offset", "reason", "uuid", "timestamp", (~same).alias("differs"), "value"))
+            same = same & (F.col(m).cast("double") == F.col(f"held_{m}"))
+        compared = refused.join(held.hint("merge"), keyed.KEY, "left").select(
+            *details, F.col("outcome").alias("reason"), (~same).alias("differs")
+        )
+        parts.append(
+            unfit.unionByName(compared).select(
+                "topic", "partition", "offset", "reason", "uuid", "timestamp", "differs", "value"
+            )
+        )
     return parts[0].unionByName(parts[1])
 
 

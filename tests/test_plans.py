@@ -24,6 +24,18 @@ def _nodes(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, flags=re.M))
 
 
+def _broadcast_parts(plan: str) -> list[str]:
+    """The part of the plan's tree below each broadcast."""
+    tree = plan.split("\n\n")[0].splitlines()
+    depths = [re.search(r"[+:]- |$", line).start() for line in tree]
+    parts = []
+    for i, line in enumerate(tree):
+        if "BroadcastExchange" in line:
+            end = next((j for j in range(i + 1, len(tree)) if depths[j] <= depths[i]), len(tree))
+            parts.append("\n".join(tree[i + 1 : end]))
+    return parts
+
+
 def test_decode_is_narrow_and_reads_each_payload_once(spark, small_dir):
     plan = _plan(ingest.hx_payload_check(spark, small_dir))
     assert "Exchange" not in plan
@@ -76,3 +88,9 @@ def test_consumer_lag_reads_messages_once(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("hx_messages.parquet") <= 1 or "ReusedExchange" in plan
+
+
+def test_rejected_messages_broadcast_no_batch_of_readings(spark, small_dir):
+    plan = _plan(load.rejected_messages(spark, small_dir))
+    assert "SortMergeJoin" in plan
+    assert not [part for part in _broadcast_parts(plan) if re.search("ArrowEvalPython|Join", part)]
