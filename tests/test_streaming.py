@@ -203,7 +203,7 @@ print("readings:", getattr(ingestion, sys.argv[2])(spark, folder).count())
 """
 
 
-@pytest.mark.parametrize("job", ["console_sink", "hx_stream"])
+@pytest.mark.parametrize("job", ["console_sink", "hx_stream", "distillation_stream"])
 def test_printing_streams_keep_batches_off_the_driver(tmp_path, job):
     # Task results of more than 1 MB in all fail a job here; the decoded readings take several.
     import os
