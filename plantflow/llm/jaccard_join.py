@@ -22,29 +22,29 @@ proportion to its members, not to their square.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plantflow.llm import textarrays as ta
 from plantflow.llm.components import components
-from plantflow.session import materialize
+from plantflow.session import materialize, passing_tables
 
 BAND_RATIO = 1.5
 # Bits of the smallest bitmap; larger sets get one bit or more per n-gram.
 BITMAP_BITS = 1024
 # Parts beyond the number of n-grams in which two sets of a band may differ.
 SPARE_PARTS = Fraction(11, 10)
-# Members compared in one task: a larger tile is cut into pairs of such blocks, and tiles of SMALL_TILE members
-# or fewer are packed together.
+# Members of a tile compared at once; a larger tile is cut into pairs of such blocks.
 TILE_ROWS = 4096
-SMALL_TILE = 64
+# Members, over all tiles, that a pack of tiles with the same first member may hold.
+PACK_ROWS = 1 << 16
 
 _SETS = "doc_id long, n_shingles long, set_key long, bands array<struct<band:int,bits:binary,parts:array<long>>>"
 
@@ -160,12 +160,12 @@ def _may_link(least: float):
     return F.arrow_udf(compare, "boolean")
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, size: int, least: Fraction) -> DataFrame:
+def _linked(pairs: DataFrame, docs: DataFrame, size: int, least: Fraction, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The pairs whose exact similarity is at least ``least``; only their documents' shingles are shuffled."""
-    pairs = materialize(pairs.where("a <> b").distinct(), "possible-links")
+    pairs = keep(pairs.where("a <> b").distinct(), "possible-links")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     shingles = docs.join(compared, "doc_id", "left_semi").mapInArrow(_shingles(size), "doc_id long, shingles array<long>")
-    shingles = materialize(shingles, "shingles")
+    shingles = keep(shingles, "shingles")
     for side in ("a", "b"):
         pairs = pairs.join(shingles.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}")), side)
     both = F.size(F.array_intersect("of_a", "of_b")).cast("long")
@@ -187,19 +187,29 @@ def jaccard_groups(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> D
     """
     least = Fraction(similarity)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = materialize(docs.mapInArrow(_describe(size, least), _SETS), "shingle-sets")
+    with passing_tables(docs.sparkSession, "near-copies") as keep:
+        return materialize(_groups(docs, size, least, keep), "near-copy-groups")
+
+
+def _groups(docs: DataFrame, size: int, least: Fraction, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    sets = keep(docs.mapInArrow(_describe(size, least), _SETS), "shingle-sets")
     filled = sets.where("n_shingles > 0")
-    classes = materialize(filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id")), "shingle-classes")
+    classes = keep(filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id")), "shingle-classes")
 
     bands = filled.join(classes.select(F.col("id").alias("doc_id")), "doc_id").select(
         F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("described")
     ).withColumn("band", F.col("described.band"))
     # Bitmaps stay behind until it is known which few members need them.
     parts = bands.select("id", "band", F.explode("described.parts").alias("part"))
-    tiles = parts.groupBy("part").agg(F.first("band").alias("of"), F.count("*").alias("members"), F.min("id").alias("first"), F.max("id").alias("last"))
-    tiles = materialize(tiles.where("members > 1"), "tiles")
+    tiles = parts.groupBy("part").agg(
+        F.first("band").alias("of"), F.count("*").alias("members"), F.min("id").alias("first"), F.max("id").alias("last"),
+        F.bit_xor(F.xxhash64("id")).alias("set_of"),
+    )
+    # Similar sets agree on many parts. Tiles with the same members would find the same pairs, so one of them is enough.
+    tiles = tiles.where("members > 1").groupBy("of", "members", "first", "last", "set_of").agg(F.min("part").alias("part")).drop("set_of")
+    tiles = keep(tiles.withColumn("load", F.sum("members").over(Window.partitionBy("first"))), "tiles")
     # A tile of two is its own pair; only larger ones need their members listed.
-    members = materialize(parts.join(tiles.where("members > 2"), "part"), "tile-members")
+    members = keep(parts.join(tiles.where("members > 2"), "part"), "tile-members")
 
     stars = (
         tiles.select(F.col("first").alias("a"), F.col("last").alias("b"), "of")
@@ -212,7 +222,7 @@ def jaccard_groups(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> D
         stars = stars.join(bitmaps, [side, "of"])
     bound = float(least) - 1e-9
     possible = stars.where(_may_link(bound)("of_a.n_shingles", "of_a.bits", "of_b.n_shingles", "of_b.bits"))
-    links = materialize(_linked(possible.select("a", "b"), docs, size, least), "star-links")
+    links = keep(_linked(possible.select("a", "b"), docs, size, least, keep), "star-links")
     near = components(links)
 
     grouped = members.join(near.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -220,7 +230,10 @@ def jaccard_groups(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> D
     blocks = F.ceil(F.col("members") / TILE_ROWS).cast("int")
     mine = F.pmod(F.xxhash64("id"), blocks).cast("int")
     packs = members.count() // TILE_ROWS + 1
-    pack = F.when(F.col("members") > SMALL_TILE, F.col("part")).otherwise(F.pmod("part", F.lit(packs)))
+    # Two sets that agree on many parts meet in many tiles, which mostly have the same first member. Compared
+    # together, these tiles name the pair once.
+    share = F.pmod("part", F.ceil(F.col("load") / PACK_ROWS))
+    pack = F.when(F.col("members") > TILE_ROWS, F.col("part")).otherwise(F.pmod(F.xxhash64("first", share), F.lit(packs)))
     tiled = (
         grouped.join(split.select("part"), "part")
         .join(bands.select("id", "band", "n_shingles", "described.bits"), ["id", "band"])
@@ -233,7 +246,7 @@ def jaccard_groups(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> D
         )
     )
     rest = tiled.groupBy("pack", "row", "column").applyInPandas(_within_bound(bound), "a long, b long")
-    more = _linked(rest, docs, size, least)
+    more = _linked(rest, docs, size, least, keep)
     near = components(links.unionByName(more))
 
     named = classes.join(near.withColumnRenamed("node", "id"), "id", "left").select("set_key", "n_shingles", F.coalesce("component", "id").alias("component_id"))

@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -40,6 +41,32 @@ def test_jaccard_groups(docs, texts, size, percent):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in found.items()} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_unlike_versions_of_a_text_are_compared_once(spark, monkeypatch):
+    """Made-up versions of one text that agree on many parts but mostly stay below the threshold."""
+    draw, rows = random.Random(3), []
+    for i in range(200):
+        words = [f"w{k}" for k in range(300)]
+        for slot in draw.sample(range(60), 4):
+            words[5 * slot] = f"x{i}"
+        rows.append((i, " ".join(words)))
+    made, linked = [], jaccard_join._linked
+
+    def counted(pairs, *args):
+        made.append((pairs.count(), pairs.distinct().count()))
+        return linked(pairs, *args)
+
+    monkeypatch.setattr(jaccard_join, "_linked", counted)
+    jaccard_join.jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert made[-1][1] > 1000 and made[-1][0] < 5 * made[-1][1]
+
+
+def test_near_copies_leave_no_working_tables(spark, docs):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = {*folder.rglob("shingle*")}
+    assert jaccard_join.drop_near_copies(docs).count() < docs.count()
+    assert {*folder.rglob("shingle*")} == before
+
+
 def test_repeated_passages(docs, texts):
     first: dict[tuple, int] = {}
     found = by_id(repeated_passages.remove_repeated_passages(docs.selectExpr("*", "1 as known")))
