@@ -36,6 +36,8 @@ from plantflow.session import materialize
 BATCH_BYTES = 1 << 22
 PENDING = 1 << 22
 HELD = 1 << 23
+# Counted phrases that a task holds to add up the counts of its batches.
+PHRASES_HELD = 1 << 19
 # Counters of one summary to aim at, and the fewest. SPARE times as many as the guarantee needs keep the amount
 # by which counts are lowered small, so that few rare phrases pass as possibly frequent.
 COUNTERS = 1 << 19
@@ -118,6 +120,31 @@ def _counts(batch: TextBatch, grams: Iterator[Grams]) -> Iterator[pa.RecordBatch
 _COUNTED = "lang string, phrase string, size int, n long"
 
 
+def add_up(counted: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counts of several batches of texts, summed for each phrase before they leave the task.
+
+    Frequent phrases recur in every batch. No more than about PHRASES_HELD
+    rows are held; beyond that, sums are handed on in parts.
+    """
+    held, rows = [], 0
+
+    def summed() -> pa.Table:
+        sums = pa.Table.from_batches(held).group_by(["lang", "phrase", "size"]).aggregate([("n", "sum")])
+        return sums.select(["lang", "phrase", "size", "n_sum"]).rename_columns(["lang", "phrase", "size", "n"])
+
+    for batch in counted:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows > PHRASES_HELD:
+            sums = summed()
+            held, rows = sums.to_batches(), sums.num_rows
+            if rows > PHRASES_HELD // 2:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from summed().to_batches()
+
+
 def combine(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order with their summed counts."""
     order = np.argsort(keys)
@@ -284,12 +311,15 @@ def phrase_counts(docs: DataFrame, threshold: int, longest: int) -> tuple[DataFr
     longer = possibly_frequent(docs, range(3, longest + 1), 2, known, mass * (longest - 2), threshold)
     survived = share(bit_table(pairs.unionByName(longer)))
 
-    def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _text_batches(batches):
             for size, first, keys in batch.possible(range(2, longest + 1), 2, survived.value):
                 kept = in_table(survived.value, keys)
                 yield from _counts(batch, [(size, first[kept], keys[kept])])
 
+    def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return add_up(count_batches(batches))
+
     phrases = total(docs.mapInArrow(count_phrases, _COUNTED)).where(F.col("n") >= threshold)
     return materialize(frequent.unionByName(phrases), "phrase-counts"), sizes
 

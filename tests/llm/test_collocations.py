@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from plantflow.llm import collocations
@@ -58,6 +59,18 @@ def test_few_counters_lose_nothing(mixed, monkeypatch):
     assert sorted(map(tuple, found)) == every_count([r[:2] for r in rows], 3, 4, 2000)
 
 
+@pytest.mark.parametrize(("held", "rows"), [(1000, 30), (40, 150), (5, 300)])
+def test_counts_of_batches_are_added_up(monkeypatch, held, rows):
+    """A phrase leaves a task once, or as often as the rows held demand."""
+    monkeypatch.setattr(collocations, "PHRASES_HELD", held)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 30, "phrase": [f"a {i}" for i in range(30)], "size": [2] * 30, "n": [*range(30)]})
+    found = [row for b in collocations.add_up(iter([batch] * 10)) for row in b.to_pylist()]
+    total = Counter()
+    for row in found:
+        total[row["phrase"]] += row["n"]
+    assert len(found) == rows and total == {f"a {i}": 10 * i for i in range(30)}
+
+
 def test_cut_back_bounds_the_loss():
     draw = np.random.default_rng(1)
     counts = draw.zipf(1.5, 5000) % 1000 + 1
