@@ -43,8 +43,9 @@ BITMAP_BITS = 1024
 SPARE_PARTS = Fraction(11, 10)
 # Members of a tile compared at once; a larger tile is cut into pairs of such blocks.
 TILE_ROWS = 4096
-# Members, over all tiles, that a pack of tiles with the same first member may hold.
-PACK_ROWS = 1 << 16
+# Tiles with more members are not packed with others. Packs take about PACK_PAIRS pairs to compare.
+LARGE_TILE = 1024
+PACK_PAIRS = 1 << 22
 
 _SETS = "doc_id long, n_shingles long, set_key long, bands array<struct<band:int,bits:binary,parts:array<long>>>"
 
@@ -207,7 +208,7 @@ def _groups(docs: DataFrame, size: int, least: Fraction, keep: Callable[[DataFra
     )
     # Similar sets agree on many parts. Tiles with the same members would find the same pairs, so one of them is enough.
     tiles = tiles.where("members > 1").groupBy("of", "members", "first", "last", "set_of").agg(F.min("part").alias("part")).drop("set_of")
-    tiles = keep(tiles.withColumn("load", F.sum("members").over(Window.partitionBy("first"))), "tiles")
+    tiles = keep(tiles.withColumn("load", F.sum(F.col("members") * F.col("members")).over(Window.partitionBy("first"))), "tiles")
     # A tile of two is its own pair; only larger ones need their members listed.
     members = keep(parts.join(tiles.where("members > 2"), "part"), "tile-members")
 
@@ -232,8 +233,8 @@ def _groups(docs: DataFrame, size: int, least: Fraction, keep: Callable[[DataFra
     packs = members.count() // TILE_ROWS + 1
     # Two sets that agree on many parts meet in many tiles, which mostly have the same first member. Compared
     # together, these tiles name the pair once.
-    share = F.pmod("part", F.ceil(F.col("load") / PACK_ROWS))
-    pack = F.when(F.col("members") > TILE_ROWS, F.col("part")).otherwise(F.pmod(F.xxhash64("first", share), F.lit(packs)))
+    share = F.xxhash64("first", F.pmod("part", F.ceil(F.col("load") / PACK_PAIRS)))
+    pack = F.when(F.col("members") > LARGE_TILE, F.col("part")).when(F.col("load") > PACK_PAIRS, share).otherwise(F.pmod(share, F.lit(packs)))
     tiled = (
         grouped.join(split.select("part"), "part")
         .join(bands.select("id", "band", "n_shingles", "described.bits"), ["id", "band"])
