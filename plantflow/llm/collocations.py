@@ -32,11 +32,11 @@ from plantflow.llm import textarrays as ta
 from plantflow.session import materialize
 
 # Bytes of text handled together, n-grams a task collects before it merges them into its summaries, and the
-# counters all of these may hold before they are handed on.
-BATCH_BYTES = 1 << 22
-PENDING = 1 << 22
-HELD = 1 << 23
-# Counted phrases that a task holds to add up the counts of its batches.
+# counters all of these may hold before they are handed on. With these, a worker needs about 300 MB.
+BATCH_BYTES = 1 << 20
+PENDING = 1 << 20
+HELD = 1 << 22
+# Counted words and phrases that a task holds to add up the counts of its batches.
 PHRASES_HELD = 1 << 19
 # Counters of one summary to aim at, and the fewest. SPARE times as many as the guarantee needs keep the amount
 # by which counts are lowered small, so that few rare phrases pass as possibly frequent.
@@ -123,13 +123,13 @@ _COUNTED = "lang string, phrase string, size int, n long"
 def add_up(counted: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of several batches of texts, summed for each phrase before they leave the task.
 
-    Frequent phrases recur in every batch. No more than about PHRASES_HELD
+    Words and frequent phrases recur in every batch. No more than about PHRASES_HELD
     rows are held; beyond that, sums are handed on in parts.
     """
     held, rows = [], 0
 
     def summed() -> pa.Table:
-        sums = pa.Table.from_batches(held).group_by(["lang", "phrase", "size"]).aggregate([("n", "sum")])
+        sums = pa.Table.from_batches(held).group_by(["lang", "phrase", "size"], use_threads=False).aggregate([("n", "sum")])
         return sums.select(["lang", "phrase", "size", "n_sum"]).rename_columns(["lang", "phrase", "size", "n"])
 
     for batch in counted:
@@ -153,6 +153,21 @@ def combine(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def add_counts(keys: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``combine`` for distinct keys in order and further keys that count once each.
+
+    Only the further keys are sorted, so that little memory is needed besides the result. ``counts`` is changed in place.
+    """
+    more, n = np.unique(more, return_counts=True)
+    at = np.searchsorted(keys, more)
+    known = np.zeros(len(more), bool)
+    inside = at < len(keys)
+    known[inside] = keys[at[inside]] == more[inside]
+    counts[at[known]] += n[known]
+    at, more, n = at[~known], more[~known], n[~known]
+    return np.insert(keys, at, more), np.insert(counts, at, n)
+
+
 def cut_back(keys: np.ndarray, counts: np.ndarray, counters: int) -> tuple[np.ndarray, np.ndarray, int]:
     """At most ``counters`` of a summary's counts, all lowered by the returned amount."""
     if len(keys) <= counters:
@@ -174,8 +189,7 @@ def _summarise(bits: int, counters: int, sizes: range, part: int, table: Broadca
 
         def merge() -> None:
             nonlocal keys, counts, new, pending
-            found = np.concatenate([keys, *new])
-            keys, counts = combine(found, np.append(counts, np.ones(len(found) - len(keys), np.int64)))
+            keys, counts = add_counts(keys, counts, np.concatenate([keys[:0], *new]))
             cuts = ranges()
             if np.diff(cuts).max() > counters:
                 parts = [cut_back(keys[a:b], counts[a:b], counters) for a, b in zip(cuts[:-1], cuts[1:])]
@@ -287,8 +301,7 @@ def phrase_counts(docs: DataFrame, threshold: int, longest: int) -> tuple[DataFr
     share = docs.sparkSession.sparkContext.broadcast
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _text_batches(batches):
-            yield from _counts(batch, [(1, *batch.grams(1))])
+        return add_up(counted for batch in _text_batches(batches) for counted in _counts(batch, [(1, *batch.grams(1))]))
 
     def total(counted: DataFrame) -> DataFrame:
         return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -79,5 +81,27 @@ def test_cut_back_bounds_the_loss():
     assert (counts[keys] - left == lowered).all() and set(np.flatnonzero(counts > lowered)) == set(keys)
 
 
+def test_further_keys_are_added_to_counts():
+    draw = np.random.default_rng(2)
+    keys, counts, total = np.zeros(0, np.uint64), np.zeros(0, np.int64), Counter()
+    for size in (0, 50, 0, 300, 1000):
+        more = draw.integers(0, 400, size).astype(np.uint64)
+        keys, counts = collocations.add_counts(keys, counts, more)
+        total.update(more.tolist())
+        assert list(zip(keys.tolist(), counts.tolist())) == sorted(total.items())
+
+
+def test_a_task_needs_little_memory():
+    """Two million words, nearly all of whose n-grams differ, are summarised in 250 MB."""
+    words = np.random.default_rng(3).integers(1000, 9999, (2000, 1000)).astype(str)
+    texts = pa.RecordBatch.from_pydict({"text": [" ".join(row) for row in words], "lang": ["en"] * len(words)})
+    table = SimpleNamespace(value=np.full(collocations.TABLE_BITS // 8, 255, np.uint8))
+    tracemalloc.start()
+    found = sum(len(c) for batch in collocations._summarise(6, 1 << 18, range(2, 6), 1, table)(iter([texts])) for c in batch["counts"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found > 7_000_000 and peak < 250e6, (found, peak)
+
+
 def test_no_rows(no_docs):
     assert collocations.collocations(no_docs).count() == 0
