@@ -193,15 +193,20 @@ def jaccard_groups(docs: DataFrame, size: int = 5, similarity: str = "0.8") -> D
 
 
 def _groups(docs: DataFrame, size: int, least: Fraction, keep: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    sets = keep(docs.mapInArrow(_describe(size, least), _SETS), "shingle-sets")
-    filled = sets.where("n_shingles > 0")
-    classes = keep(filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id")), "shingle-classes")
+    with passing_tables(docs.sparkSession, "described-sets") as keep_briefly:
+        described = keep_briefly(docs.mapInArrow(_describe(size, least), _SETS), "described-sets")
+        sets = keep(described.drop("bands"), "shingle-sets")
+        filled = described.where("n_shingles > 0")
+        classes = keep(filled.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("id")), "shingle-classes")
+        # Bitmaps and parts make up most of a description. Those of one document of each class are shuffled once,
+        # and stored in columns of their own, so that later steps read and shuffle only what they need.
+        bands = filled.join(classes.select(F.col("id").alias("doc_id")), "doc_id").select(
+            F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("described")
+        )
+        bands = keep(bands.select("id", "n_shingles", "described.*"), "shingle-bands")
 
-    bands = filled.join(classes.select(F.col("id").alias("doc_id")), "doc_id").select(
-        F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("described")
-    ).withColumn("band", F.col("described.band"))
     # Bitmaps stay behind until it is known which few members need them.
-    parts = bands.select("id", "band", F.explode("described.parts").alias("part"))
+    parts = bands.select("id", "band", F.explode("parts").alias("part"))
     tiles = parts.groupBy("part").agg(
         F.first("band").alias("of"), F.count("*").alias("members"), F.min("id").alias("first"), F.max("id").alias("last"),
         F.bit_xor(F.xxhash64("id")).alias("set_of"),
@@ -219,7 +224,7 @@ def _groups(docs: DataFrame, size: int, least: Fraction, keep: Callable[[DataFra
     )
     stars = stars.where("a <> b").distinct()
     for side in ("a", "b"):
-        bitmaps = bands.select(F.col("id").alias(side), F.col("band").alias("of"), F.struct("n_shingles", "described.bits").alias(f"of_{side}"))
+        bitmaps = bands.select(F.col("id").alias(side), F.col("band").alias("of"), F.struct("n_shingles", "bits").alias(f"of_{side}"))
         stars = stars.join(bitmaps, [side, "of"])
     bound = float(least) - 1e-9
     possible = stars.where(_may_link(bound)("of_a.n_shingles", "of_a.bits", "of_b.n_shingles", "of_b.bits"))
@@ -237,7 +242,7 @@ def _groups(docs: DataFrame, size: int, least: Fraction, keep: Callable[[DataFra
     pack = F.when(F.col("members") > LARGE_TILE, F.col("part")).when(F.col("load") > PACK_PAIRS, share).otherwise(F.pmod(share, F.lit(packs)))
     tiled = (
         grouped.join(split.select("part"), "part")
-        .join(bands.select("id", "band", "n_shingles", "described.bits"), ["id", "band"])
+        .join(bands.select("id", "band", "n_shingles", "bits"), ["id", "band"])
         .withColumn("mine", mine)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(

@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
+from plantflow import session
 from plantflow.llm import bpe, decontamination, jaccard_join, language, quality, repeated_passages
 from plantflow.llm import repeated_strings, sharding, token_counts, toxicity
 
@@ -68,6 +70,38 @@ def test_near_copies_leave_no_working_tables(spark, docs):
     assert {*folder.rglob("shingle*")} == before
 
 
+def test_working_tables_leave_no_shuffle_files(spark):
+    """A query's shuffle files go when it ends, not when the driver happens to collect garbage."""
+    folders = [Path(str(f)) for f in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()]
+
+    def shuffled() -> set[Path]:
+        return {f for folder in folders for f in folder.rglob("shuffle_*.data")}
+
+    before, setting = shuffled(), spark.conf.get(session.SHUFFLE_CLEANUP, None)
+    with session.passing_tables(spark, "test") as keep:
+        assert keep(spark.range(10000).groupBy("id").count(), "counts").count() == 10000
+        end = time.monotonic() + 20
+        while shuffled() - before and time.monotonic() < end:  # files are deleted in the background
+            time.sleep(0.1)
+        assert not shuffled() - before
+    assert spark.conf.get(session.SHUFFLE_CLEANUP, None) == setting
+
+
+def test_descriptions_are_shuffled_once(spark, docs, monkeypatch):
+    """Later steps read bitmaps and parts from a table of their own, which holds one document of each class."""
+    made, materialize = {}, session.materialize
+
+    def counted(df, label, path=None):
+        made[label] = materialize(df, label, path)
+        if label == "shingle-bands":
+            assert made[label].select("id").distinct().count() == made["shingle-classes"].count()
+        return made[label]
+
+    monkeypatch.setattr(session, "materialize", counted)
+    jaccard_join.jaccard_groups(docs)
+    assert "bands" not in made["shingle-sets"].columns and {"bits", "parts"} < {*made["shingle-bands"].columns}
+
+
 def test_repeated_passages(docs, texts):
     first: dict[tuple, int] = {}
     found = by_id(repeated_passages.remove_repeated_passages(docs.selectExpr("*", "1 as known")))
