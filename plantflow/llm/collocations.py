@@ -1,16 +1,18 @@
 """Phrases whose words occur together far more often than apart, per language.
 
-Nearly all word n-grams of a corpus are rare, so counting each one exactly
-would shuffle more than the corpus itself. Frequent ones are found first:
-
-1. Words are counted exactly.
-2. Misra-Gries summaries find the pairs that may be frequent, then the
-   longer phrases made of such pairs. A summary holds a bounded number of
-   counters for one range of n-gram fingerprints; merging two and cutting back
-   to that number lowers every count alike. With more counters than the range's
-   occurrences divided by the threshold, the total lowered stays below the
-   threshold and no frequent n-gram is lost.
-3. A second pass counts the phrases that survived exactly.
+Nearly all word n-grams of a corpus are rare, so shuffling the words of each
+one would move more than the corpus itself. Words stay behind until it is known
+which n-grams are frequent:
+
+1. Words are counted.
+2. Pairs of frequent words are counted by their fingerprints, then the longer
+   phrases made of frequent pairs. The counts are Misra-Gries summaries: each
+   holds a bounded number of counters for one range of fingerprints, and cutting
+   back to that number lowers every count alike. Where that happens, the
+   summaries are made again with more counters, so the counts are exact.
+3. A last pass looks up the words of the frequent phrases. The summaries name
+   one task for each phrase that has met it, and only this task hands it on. So
+   a phrase is shuffled once, not once for each task whose texts contain it.
 
 What the first steps found reaches the workers as a bit table of fixed size.
 In a larger corpus it lets more rare phrases pass, which costs work but
@@ -24,6 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,13 +39,13 @@ from plantflow.session import materialize
 BATCH_BYTES = 1 << 20
 PENDING = 1 << 20
 HELD = 1 << 22
-# Counted words and phrases that a task holds to add up the counts of its batches.
+# Counted words that a task holds to add up the counts of its batches.
 PHRASES_HELD = 1 << 19
-# Counters of one summary to aim at, and the fewest. SPARE times as many as the guarantee needs keep the amount
-# by which counts are lowered small, so that few rare phrases pass as possibly frequent.
-COUNTERS = 1 << 19
+# Occurrences that one summary counts, and the fewest counters it may hold. SPARE times as many counters as
+# occurrences in an even share leave room for uneven ones.
+COUNTERS = 1 << 21
 LEAST_COUNTERS = 1 << 10
-SPARE = 20
+SPARE = 2
 # Bits of the table of n-grams that may be frequent, and of one block of it.
 TABLE_BITS = 1 << 26
 BLOCK_BITS = 1 << 15
@@ -123,7 +126,7 @@ _COUNTED = "lang string, phrase string, size int, n long"
 def add_up(counted: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The counts of several batches of texts, summed for each phrase before they leave the task.
 
-    Words and frequent phrases recur in every batch. No more than about PHRASES_HELD
+    Frequent words recur in every batch. No more than about PHRASES_HELD
     rows are held; beyond that, sums are handed on in parts.
     """
     held, rows = [], 0
@@ -145,16 +148,16 @@ def add_up(counted: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed().to_batches()
 
 
-def combine(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order with their summed counts."""
+def combine(keys: np.ndarray, counts: np.ndarray, tasks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order with their summed counts and one of their tasks."""
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts, tasks[order[first]]
 
 
 def add_counts(keys: np.ndarray, counts: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``combine`` for distinct keys in order and further keys that count once each.
+    """Distinct keys in order with their counts, after adding further keys that count once each.
 
     Only the further keys are sorted, so that little memory is needed besides the result. ``counts`` is changed in place.
     """
@@ -226,49 +229,63 @@ def _summarise(bits: int, counters: int, sizes: range, part: int, table: Broadca
 
 
 def _merge_summaries(counters: int, threshold: int):
-    """Keys of each summary that may reach the threshold, with the amount by which counts were lowered."""
-
-    def survivors(summary: int, keys: np.ndarray, counts: np.ndarray, lowered: int) -> pa.RecordBatch:
-        # The first row has no key, so that the amount is known even if nothing survives.
-        kept = keys[counts + lowered >= threshold].view(np.int64)
-        found = pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(kept)])
-        return pa.RecordBatch.from_arrays([found, pa.array(np.full(len(found), lowered))], ["key", "lowered"])
+    """Keys of each summary that reach the threshold, with the amount by which counts were lowered."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, keys, counts, lowered = None, None, None, 0
+        current, lowered = None, 0
+        keys, counts, tasks = nothing = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        new, pending = [], 0
+
+        def add() -> None:
+            nonlocal keys, counts, tasks, lowered, new, pending
+            met, counts, tasks = combine(*(np.concatenate(parts) for parts in zip((keys, counts, tasks), *new)))
+            keys, counts, cut = cut_back(met, counts, counters)
+            tasks = tasks[np.searchsorted(met, keys)]
+            lowered += cut
+            new, pending = [], 0
+
+        def frequent() -> pa.RecordBatch:
+            add()
+            # The first row has no key, so that the amount is known even if nothing is frequent.
+            kept = counts >= threshold
+            columns = [pa.concat_arrays([pa.nulls(1, c.type), c]) for c in map(pa.array, (keys[kept].view(np.int64), counts[kept], tasks[kept]))]
+            return pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(columns[0]), lowered))], ["key", "n", "task", "lowered"])
+
         for batch in batches:
             for row in range(batch.num_rows):  # a row is one task's summary
                 summary = batch.column("summary")[row].as_py()
                 if summary != current:
                     if current is not None:
-                        yield survivors(current, keys, counts, lowered)
-                    current, keys, counts, lowered = summary, np.zeros(0, np.uint64), np.zeros(0, np.int64), 0
+                        yield frequent()
+                    current, lowered = summary, 0
+                    keys, counts, tasks = nothing
                 more = batch.column("keys")[row].values.to_numpy().view(np.uint64)
-                keys, counts = combine(np.append(keys, more), np.append(counts, batch.column("counts")[row].values.to_numpy()))
-                keys, counts, cut = cut_back(keys, counts, counters)
-                lowered += cut + batch.column("lowered")[row].as_py()
+                new.append((more, batch.column("counts")[row].values.to_numpy(), np.full(len(more), batch.column("task")[row].as_py(), np.int32)))
+                lowered += batch.column("lowered")[row].as_py()
+                pending += len(more)
+                if pending > len(keys):
+                    add()
         if current is not None:
-            yield survivors(current, keys, counts, lowered)
+            yield frequent()
 
     return merge
 
 
-def possibly_frequent(docs: DataFrame, sizes: range, part: int, table: Broadcast, mass: int, threshold: int) -> DataFrame:
-    """Fingerprints (``key``) of all n-grams with ``threshold`` occurrences or more, and of few others.
+def frequent_keys(docs: DataFrame, sizes: range, part: int, table: Broadcast, mass: int, threshold: int) -> DataFrame:
+    """Fingerprints (``key``) of the n-grams with ``threshold`` occurrences (``n``) or more, and a ``task`` that met each.
 
-    ``mass`` bounds the number of occurrences. Fingerprints are dealt evenly
-    over the summaries, so SPARE times the even share of counters suffices;
-    should counts have been lowered too far all the same, the summaries are made
-    again with more counters.
+    ``mass`` bounds the number of occurrences, and so that of different n-grams.
+    Fingerprints are dealt evenly over the summaries; should counts have been
+    lowered all the same, the summaries are made again with more counters.
     """
-    bits = max(6, (SPARE * mass // (threshold * COUNTERS)).bit_length())
-    counters = max(LEAST_COUNTERS, SPARE * mass // (threshold << bits) + 1)
+    bits = max(6, (mass // COUNTERS).bit_length())
+    counters = max(LEAST_COUNTERS, (SPARE * mass >> bits) + 1)
     while True:
         summaries = docs.mapInArrow(_summarise(bits, counters, sizes, part, table), "summary int, lowered long, keys array<long>, counts array<long>")
-        merged = summaries.repartition("summary").sortWithinPartitions("summary")
-        found = materialize(merged.mapInArrow(_merge_summaries(counters, threshold), "key long, lowered long"), "frequent-phrases")
-        if (found.agg(F.max("lowered")).first()[0] or 0) < threshold:
-            return found.where("key is not null").select("key")
+        merged = summaries.withColumn("task", F.spark_partition_id()).repartition("summary").sortWithinPartitions("summary")
+        found = materialize(merged.mapInArrow(_merge_summaries(counters, threshold), "key long, n long, task int, lowered long"), "frequent-phrases")
+        if not found.agg(F.max("lowered")).first()[0]:
+            return found.where("key is not null").drop("lowered")
         counters *= 4
 
 
@@ -296,17 +313,49 @@ def bit_table(keys: DataFrame) -> np.ndarray:
     return table
 
 
+def phrase_texts(docs: DataFrame, found: DataFrame, longest: int, pairs: Broadcast) -> DataFrame:
+    """Language, phrase and number of words of each ``key`` in ``found``, looked up by its ``task``.
+
+    Spark may divide ``docs`` otherwise than when they were counted, for instance
+    after executors have joined. Phrases that their task no longer meets are then
+    handed on by every task that does.
+    """
+
+    def look_up(wanted: DataFrame, anywhere: bool) -> DataFrame:
+        table = docs.sparkSession.sparkContext.broadcast(bit_table(wanted))
+
+        def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            task = np.uint64(0 if anywhere else TaskContext.get().partitionId())
+            known = np.zeros(0, np.uint64)
+            for batch in _text_batches(batches):
+                for size, first, keys in batch.possible(range(2, longest + 1), 2, pairs.value):
+                    kept = in_table(table.value, keys ^ task)
+                    new, at = np.unique(keys[kept], return_index=True)
+                    at = first[kept][at[~np.isin(new, known)]]
+                    new = np.setdiff1d(new, known, assume_unique=True)
+                    known = np.append(known, new)
+                    columns = [pa.array(new.view(np.int64)), batch.langs.take(pa.array(batch.text[at])), batch.phrases(size, at)]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(at), size, np.int32))], ["key", "lang", "phrase", "size"])
+
+        return materialize(docs.mapInArrow(texts, "key long, lang string, phrase string, size int"), "phrase-texts")
+
+    # A task finds its own phrases in the table, as their keys were changed by its number.
+    texts = look_up(found.select(F.col("key").bitwiseXOR(F.col("task").cast("long")).alias("key")), False)
+    missing = found.select("key").join(texts, "key", "left_anti")
+    if not missing.isEmpty():
+        texts = texts.unionByName(look_up(missing, True))
+    return texts.groupBy("key").agg(F.min(F.struct("lang", "phrase", "size")).alias("text")).select("key", "text.*")
+
+
 def phrase_counts(docs: DataFrame, threshold: int, longest: int) -> tuple[DataFrame, DataFrame]:
-    """Exact counts (lang, phrase, size, n) of n-grams that reach the threshold, and the number of words per language."""
+    """Counts (lang, phrase, size, n) of the n-grams that reach the threshold, and the number of words per language."""
     share = docs.sparkSession.sparkContext.broadcast
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return add_up(counted for batch in _text_batches(batches) for counted in _counts(batch, [(1, *batch.grams(1))]))
 
-    def total(counted: DataFrame) -> DataFrame:
-        return counted.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-
-    words = materialize(total(docs.mapInArrow(count_words, _COUNTED)), "word-counts")
+    words = docs.mapInArrow(count_words, _COUNTED).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    words = materialize(words, "word-counts")
     sizes = words.groupBy("lang").agg(F.sum("n").alias("n_words"))
     mass = words.agg(F.sum("n")).first()[0] or 0
     frequent = words.where(F.col("n") >= threshold)
@@ -319,21 +368,10 @@ def phrase_counts(docs: DataFrame, threshold: int, longest: int) -> tuple[DataFr
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
 
     known = share(bit_table(frequent.mapInArrow(word_keys, "key long")))
-    pairs = possibly_frequent(docs, range(2, 3), 1, known, mass, threshold)
+    pairs = frequent_keys(docs, range(2, 3), 1, known, mass, threshold)
     known = share(bit_table(pairs))
-    longer = possibly_frequent(docs, range(3, longest + 1), 2, known, mass * (longest - 2), threshold)
-    survived = share(bit_table(pairs.unionByName(longer)))
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _text_batches(batches):
-            for size, first, keys in batch.possible(range(2, longest + 1), 2, survived.value):
-                kept = in_table(survived.value, keys)
-                yield from _counts(batch, [(size, first[kept], keys[kept])])
-
-    def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return add_up(count_batches(batches))
-
-    phrases = total(docs.mapInArrow(count_phrases, _COUNTED)).where(F.col("n") >= threshold)
+    found = pairs.unionByName(frequent_keys(docs, range(3, longest + 1), 2, known, mass * (longest - 2), threshold))
+    phrases = found.join(phrase_texts(docs, found, longest, known), "key").select("lang", "phrase", "size", "n")
     return materialize(frequent.unionByName(phrases), "phrase-counts"), sizes
 
 
@@ -351,8 +389,7 @@ def collocations(docs: DataFrame, threshold: int = 100, longest: int = 5, per_la
     in score go to the more frequent phrase, then to byte order.
 
     Returns lang, rank, phrase, a, l, r, n, score. An empty table gives no rows.
-    Phrases are told apart by 64-bit fingerprints within a batch of texts, by
-    their words from there on.
+    Phrases are counted by 64-bit fingerprints of their words and language.
     """
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     counts, sizes = phrase_counts(docs, threshold, longest)

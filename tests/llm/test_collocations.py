@@ -10,6 +10,7 @@ from types import SimpleNamespace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from plantflow.llm import collocations
 
@@ -73,6 +74,34 @@ def test_counts_of_batches_are_added_up(monkeypatch, held, rows):
     assert len(found) == rows and total == {f"a {i}": 10 * i for i in range(30)}
 
 
+def test_a_phrase_is_handed_on_once(spark, monkeypatch):
+    """Phrases that every task meets leave one task each, not all of them."""
+    words = [f"w{i}" for i in range(60)]
+    frame = spark.createDataFrame([(" ".join(words), "en")] * 80, "text string, lang string").repartition(8)
+    rows, keep = Counter(), collocations.materialize
+
+    def counted(df, label):
+        table = keep(df, label)
+        rows[label] += table.count()
+        return table
+
+    monkeypatch.setattr(collocations, "materialize", counted)
+    counts, _ = collocations.phrase_counts(frame, 80, 5)
+    found = {row["phrase"]: row["n"] for row in counts.collect()}
+    assert found == {" ".join(words[i : i + size]): 80 for size in range(1, 6) for i in range(61 - size)}
+    assert rows["phrase-texts"] == len(found) - len(words)
+
+
+def test_phrases_are_found_when_texts_have_moved(spark, monkeypatch):
+    """Phrases that the named task does not meet are looked up by the others."""
+    frame = spark.createDataFrame([("a b c", "en"), ("b c", "fr")] * 20, "text string, lang string").repartition(4)
+    look_up = collocations.phrase_texts
+    monkeypatch.setattr(collocations, "phrase_texts", lambda docs, found, *rest: look_up(docs, found.withColumn("task", F.col("task") + 1000), *rest))
+    counts, _ = collocations.phrase_counts(frame, 20, 5)
+    found = {(row["lang"], row["phrase"], row["n"]) for row in counts.where("size > 1").collect()}
+    assert found == {("en", "a b", 20), ("en", "b c", 20), ("en", "a b c", 20), ("fr", "b c", 20)}
+
+
 def test_cut_back_bounds_the_loss():
     draw = np.random.default_rng(1)
     counts = draw.zipf(1.5, 5000) % 1000 + 1
