@@ -33,13 +33,13 @@ def day_of(timestamp: Column) -> Column:
 
 def _pick(readings: DataFrame, payload: list[str], pick) -> DataFrame:
     chosen = pick(F.struct(*[F.col(c) for c in ARRIVAL + payload])).alias("_chosen")
-    return readings.groupBy(*KEY).agg(chosen).select(
-        *KEY, *[F.col(f"_chosen.{c}").alias(c) for c in payload + ["partition", "offset", "broker_time"]]
+    return readings.groupBy(*KEY).agg(chosen, F.count("*").alias("arrivals")).select(
+        *KEY, *[F.col(f"_chosen.{c}").alias(c) for c in payload + ["partition", "offset", "broker_time"]], "arrivals"
     )
 
 
 def earliest_arrival(readings: DataFrame, payload: list[str]) -> DataFrame:
-    """One row per (uuid, timestamp): the first to arrive, with its position.
+    """One row per (uuid, timestamp): the first to arrive, with its position and the number of ``arrivals``.
 
     Arrival order is least broker time, then partition, then offset; these
     are unique per message, so the choice never depends on the measures.

@@ -25,6 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from plantflow.functions.payloads import read_payload
 from plantflow.kinds import DISTILLATION, HEAT_EXCHANGER, KINDS, TEXT_TOPIC, Kind
 from plantflow.operators import keyed, readings
 from plantflow.operators.readings import OUTCOMES, STORED
@@ -41,21 +42,25 @@ class LoadRejected(Exception):
     """Raised by a strict load, before writing, when any message would be rejected."""
 
 
-def valid_outcomes(classified: DataFrame, chosen: DataFrame, details: list[str]) -> DataFrame:
-    """The ``details`` of every valid message with its outcome.
+def message_outcomes(classified: DataFrame, chosen: DataFrame, details: list[str]) -> DataFrame:
+    """The ``details`` of every message with its outcome.
+
+    A message that arrived alone for its key, which no table held before, was
+    stored. So only the other chosen readings, usually few, are matched.
 
     Readings take many times more memory than their Parquet files do on disk. By
     file size Spark would broadcast a whole batch through the driver, hence the hint.
     """
-    picked = chosen.select(
+    alone = (F.col("arrivals") == 1) & F.col("partition").isNotNull() & F.col("offset").isNotNull()
+    picked = chosen.where(F.col("stored_before") | ~F.coalesce(alone, F.lit(False))).select(
         *keyed.KEY, F.col("partition").alias("_p"), F.col("offset").alias("_o"), "stored_before"
     )
     first = (F.col("partition") == F.col("_p")) & (F.col("offset") == F.col("_o"))
-    valid = classified.where(F.col("reject").isNull())
-    return valid.join(picked.hint("merge"), keyed.KEY).select(
+    return classified.join(picked.hint("merge"), keyed.KEY, "left").select(
         *details,
-        F.when(first & F.col("stored_before"), F.lit(readings.ALREADY_STORED))
-        .when(first, F.lit(STORED))
+        F.when(F.col("reject").isNotNull(), F.col("reject"))
+        .when(first & F.col("stored_before"), F.lit(readings.ALREADY_STORED))
+        .when(first | F.col("stored_before").isNull(), F.lit(STORED))
         .otherwise(F.lit(readings.REPEAT))
         .alias("outcome"),
     )
@@ -76,9 +81,7 @@ class LoadResult:
     def outcomes(self) -> DataFrame:
         """One row per message: its position and times, the reading's key and its outcome."""
         details = ["topic", "partition", "offset", "broker_time", "uuid", "timestamp"]
-        valid_outcome = valid_outcomes(self.classified, self.chosen, details)
-        rejects = self.classified.where(F.col("reject").isNotNull()).select(*details, F.col("reject").alias("outcome"))
-        return rejects.unionByName(valid_outcome)
+        return message_outcomes(self.classified, self.chosen, details)
 
     @property
     def rejected(self) -> DataFrame:
@@ -153,8 +156,15 @@ def _classified(messages: DataFrame, kind: Kind) -> DataFrame:
     return readings.classify(readings.decode(messages, kind), kind).persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _chosen_schema(kind: Kind) -> str:
+    measures = ", ".join(f"{m} DOUBLE" for m in kind.measure_names)
+    return f"uuid STRING, timestamp BIGINT, {measures}, partition INT, offset BIGINT, broker_time TIMESTAMP, arrivals BIGINT"
+
+
 def _saved_decision(spark: SparkSession, kind: Kind, folder: str) -> DataFrame:
-    chosen, known = (spark.read.parquet(f"{folder}/{part}") for part in ("chosen", "known"))
+    # A decision saved before arrivals were counted has none; they read as null.
+    chosen = spark.read.schema(_chosen_schema(kind)).parquet(f"{folder}/chosen")
+    known = spark.read.schema("uuid STRING, timestamp BIGINT").parquet(f"{folder}/known")
     flagged = chosen.join(known.withColumn("_stored", F.lit(True)), keyed.KEY, "left")
     return flagged.withColumn("stored_before", F.coalesce(F.col("_stored"), F.lit(False))).drop("_stored")
 
@@ -346,15 +356,22 @@ def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         names = kind.measure_names
         details = ["topic", "partition", "offset", "uuid", "timestamp", "value"]
         messages = readings.classify(readings.decode(plant.messages(kind), kind, keep=("value",)), kind)
-        unfit = messages.where(F.col("reject").isNotNull()).select(
-            *details, F.col("reject").alias("reason"), F.lit(None).cast("boolean").alias("differs")
+        outcomes = message_outcomes(messages, result.chosen, [*details, "reject"])
+        # Written out, so that the topic is read and matched once. The measures of
+        # the few refused readings are read from their payloads again, not shuffled.
+        refused = materialize(outcomes.where(F.col("outcome") != STORED), f"{kind.name}-refused")
+        unfit = refused.where(F.col("reject").isNotNull()).select(
+            *details, F.col("outcome").alias("reason"), F.lit(None).cast("boolean").alias("differs")
         )
-        refused = valid_outcomes(messages, result.chosen, [*details, *names]).where(F.col("outcome") != STORED)
+        valid = refused.where(F.col("reject").isNull()).withColumn("_read", read_payload(F.col("value"), names))
         held = result.table.read(spark).select(*keyed.KEY, *[F.col(m).alias(f"held_{m}") for m in names])
+        days = keyed.batch_days(refused.where(F.col("reject").isNull()))
+        if days is not None:
+            held = held.where(keyed.day_of(F.col("timestamp")).isin(days))
         same = F.lit(True)
         for m in names:
-            same = same & (F.col(m).cast("double") == F.col(f"held_{m}"))
-        compared = refused.join(held.hint("merge"), keyed.KEY, "left").select(
+            same = same & (F.col(f"_read.{m}").cast("double") == F.col(f"held_{m}"))
+        compared = valid.join(held.hint("merge"), keyed.KEY, "left").select(
             *details, F.col("outcome").alias("reason"), (~same).alias("differs")
         )
         parts.append(

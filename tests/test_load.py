@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from collections import Counter
+from dataclasses import replace
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
-from brute import MEASURES, stored, valid
+from brute import MEASURES, stored, valid, write_record
 from frames import assert_same_rows, spark_rows
 
-from plantflow.kinds import kind_by_name
+from plantflow.kinds import ENVELOPE_SCHEMA, kind_by_name
 from plantflow.plans import load
 from plantflow.plans.plant import Plant
 
@@ -53,6 +56,36 @@ def test_second_load_changes_nothing(spark, small_dir):
     assert counts["stored"] == 0
 
 
+@pytest.mark.parametrize("broadcast", ["10MB", "-1"])
+def test_rejects_of_copied_and_unplaced_messages(spark, scratch, broadcast):
+    """Made-up messages; two lie in the topic twice, and two have no place in it."""
+    kind = kind_by_name("hx")
+    table = load.working_table(spark, f"{scratch}/none", kind, "copies")
+    table = replace(table, base=None)
+
+    def load_all(sent):
+        rows = [(None, value, kind.topic, p, o, dt.datetime(2026, 1, 1), 0) for p, o, value in sent]
+        result = load.load_messages(spark, spark.createDataFrame(rows, ENVELOPE_SCHEMA), table)
+        return Counter((r.partition, r.offset, r.uuid, r.reason) for r in result.rejected.collect())
+
+    a, b, c, d = (write_record(unit, 1, [1.0] * 6) for unit in "abcd")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        assert load_all([(0, 0, a), (0, 0, a)]) == {}
+        assert load_all([(0, 1, a), (0, 1, a), (0, 2, a), (0, 3, b), (0, 3, b), (0, 4, b), (0, 5, None), (None, 6, c), (0, None, d)]) == {
+            (0, 1, "a", "already_stored"): 2,
+            (0, 2, "a", "repeat"): 1,
+            (0, 4, "b", "repeat"): 1,
+            (0, 5, None, "null_payload"): 1,
+            (None, 6, "c", "repeat"): 1,
+            (0, None, "d", "repeat"): 1,
+        }
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert table.read(spark).count() == 4
+
+
 def test_strict_load_writes_nothing(spark, small_dir):
     kind = kind_by_name("hx")
     table = load.working_table(spark, small_dir, kind, "strict")

@@ -94,3 +94,14 @@ def test_rejected_messages_broadcast_no_batch_of_readings(spark, small_dir):
     plan = _plan(load.rejected_messages(spark, small_dir))
     assert "SortMergeJoin" in plan
     assert not [part for part in _broadcast_parts(plan) if re.search("ArrowEvalPython|Join", part)]
+
+
+def test_rejected_messages_read_the_topics_before_the_table(spark, small_dir):
+    plan = _plan(load.rejected_messages(spark, small_dir))
+    assert "_messages.parquet" not in plan
+
+
+def test_messages_are_matched_with_contested_keys_only(spark, small_dir):
+    plan = _plan(load.table_load(spark, small_dir, HEAT_EXCHANGER).rejected)
+    assert _nodes(plan, "SortMergeJoin") == 1 and _nodes(plan, "InMemoryTableScan") == 1
+    assert re.search(r"Condition : .*stored.*arrivals#\d+L = 1", plan)
