Match stored keys with a batch in one join (all_kinds_to_tables)

Symptom: each load in all_kinds_to_tables read, shuffled and sorted its chosen readings twice to find the keys that the table already held.
Evidence: the semi join ran once for each part of the table, the earlier readings and the load's own; on 0.10 GB the job read 16.7 million rows and shuffled 232 MB.
Fix: an inner join, which Spark runs once over both parts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 969 -> 788 s, shuffle 2.85 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 5.00 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 338 -> 235 MB; at 6 GB of input CPU 3844 -> 2791 s, shuffle 23.02 -> 21.86 GB, spill 1.50 -> 1.55 GB, read 37.44 -> 31.01 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 808 -> 808 MB; with hot keys, at 1 GB of input CPU 1030 -> 602 s, shuffle 2.85 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 5.00 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 338 -> 235 MB.

@@ -146,12 +146,20 @@ def classify_batch(
         "uuid", "timestamp", *readings.widen(kind), *keyed.ARRIVAL
     )
     chosen = materialize(keyed.earliest_arrival(valid, kind.measure_names), "chosen", path=f"{folder}/chosen")
-    stored = table.read_days(spark, keyed.batch_days(chosen)).select(*keyed.KEY)
-    known = stored.join(chosen.select(*keyed.KEY), keyed.KEY, "left_semi").distinct()
-    materialize(known, "known", path=f"{folder}/known")
+    stored = table.read_days(spark, keyed.batch_days(chosen))
+    materialize(known_keys(stored, chosen), "known", path=f"{folder}/known")
     return classified, _saved_decision(spark, kind, folder)
 
 
+def known_keys(stored: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The keys of ``chosen`` readings that are stored.
+
+    Spark would run a semi join once for each part of the stored readings, and
+    read and shuffle the chosen ones each time.
+    """
+    return stored.select(*keyed.KEY).join(chosen.select(*keyed.KEY), keyed.KEY).distinct()
+
+
 def _classified(messages: DataFrame, kind: Kind) -> DataFrame:
     return readings.classify(readings.decode(messages, kind), kind).persist(StorageLevel.MEMORY_AND_DISK)
 

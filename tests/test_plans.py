@@ -105,3 +105,10 @@ def test_messages_are_matched_with_contested_keys_only(spark, small_dir):
     plan = _plan(load.table_load(spark, small_dir, HEAT_EXCHANGER).rejected)
     assert _nodes(plan, "SortMergeJoin") == 1 and _nodes(plan, "InMemoryTableScan") == 1
     assert re.search(r"Condition : .*stored.*arrivals#\d+L = 1", plan)
+
+
+def test_stored_keys_are_matched_in_one_join(spark, small_dir):
+    table = load.working_table(spark, small_dir, HEAT_EXCHANGER, "plan-known")
+    plan = _plan(load.known_keys(table.read(spark), ingest.hx_unique_readings(spark, small_dir)))
+    assert len(re.findall(r"^\(\d+\) \w+Join\b", plan, flags=re.M)) == 1
+    assert _nodes(plan, "ArrowEvalPython") == 1
