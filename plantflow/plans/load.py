@@ -161,7 +161,10 @@ def known_keys(stored: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def _classified(messages: DataFrame, kind: Kind) -> DataFrame:
-    return readings.classify(readings.decode(messages, kind), kind).persist(StorageLevel.MEMORY_AND_DISK)
+    """The decoded batch with ``reject``, cached in the columns that loads and their reports use."""
+    columns = ["topic", *keyed.ARRIVAL, *keyed.KEY, *kind.measure_names, "reject"]
+    classified = readings.classify(readings.decode(messages, kind), kind).select(*columns)
+    return classified.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _chosen_schema(kind: Kind) -> str:

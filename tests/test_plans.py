@@ -112,3 +112,8 @@ def test_stored_keys_are_matched_in_one_join(spark, small_dir):
     plan = _plan(load.known_keys(table.read(spark), ingest.hx_unique_readings(spark, small_dir)))
     assert len(re.findall(r"^\(\d+\) \w+Join\b", plan, flags=re.M)) == 1
     assert _nodes(plan, "ArrowEvalPython") == 1
+
+
+def test_loads_cache_only_the_columns_they_use(spark, small_dir):
+    classified = load.table_load(spark, small_dir, HEAT_EXCHANGER).classified
+    assert not {"key", "status", "payload_bytes", "trailing_bytes"} & set(classified.columns)
